@@ -34,3 +34,31 @@ def payload_status(payload: Column, expected_root: Column) -> Column:
         .when(kind != expected_root, "wrong_root")
         .otherwise("ok")
     )
+
+
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def _kind(v: str, path: str) -> Column:
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+
+
+def text_field(v: str, path: str) -> Column:
+    """The JSON string at ``path`` of variant column ``v``; absent, null or a value
+    of another kind gives null."""
+    return F.when(_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+
+def number_field(v: str, path: str) -> Column:
+    """The JSON number at ``path`` as double; absent, null or a non-number gives null."""
+    kind = _kind(v, path)
+    numeric = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(numeric, F.try_variant_get(v, path, "double"))
+
+
+def integral_field(v: str, path: str) -> Column:
+    """The JSON integer at ``path`` as bigint; absent, null, fractional, too large or
+    a non-number gives null."""
+    kind = _kind(v, path)
+    integral = kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    return F.when(integral, F.try_variant_get(v, path, "bigint"))
