@@ -1,0 +1,56 @@
+"""A keyed table kept current by streaming micro-batches.
+
+Each micro-batch writes a complete new version of the table in its own folder,
+named by the batch id, and then a commit marker. Readers take the newest committed
+version. A batch that is replayed after a failure rewrites its own version folder,
+so every batch applies exactly once, and the previous version stays readable
+while a new one is written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlake.operators.latest import upsert_latest
+
+
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    try:
+        return sorted(r[0] for r in spark.read.schema("batch long").json(f"{root}/_commits").collect())
+    except Exception as e:  # nothing committed yet
+        if "PATH_NOT_FOUND" in str(e):
+            return []
+        raise
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version of the table, or None before the first commit."""
+    batches = _committed(spark, root)
+    if not batches:
+        return None
+    return spark.read.parquet(f"{root}/v={batches[-1]}")
+
+
+def commit_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    df.sparkSession.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(
+        f"{root}/_commits/b={batch_id}")
+
+
+def upsert_batch(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Merge a micro-batch into the table: a row replaces the stored one only when
+    its ``order`` columns are greater."""
+    spark = batch.sparkSession
+    current = read_current(spark, root)
+    if current is not None:
+        current = current.select(*batch.columns)
+    merged = upsert_latest(current, batch, keys, order).select(*batch.columns)
+    commit_version(merged, root, batch_id)
+
+
+def replace_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Replace the table with a complete-mode micro-batch."""
+    commit_version(batch, root, batch_id)
+
