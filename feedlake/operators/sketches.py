@@ -1,0 +1,60 @@
+"""Bounded-memory summaries: heavy hitters with a guaranteed error.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters per
+group in every task, ships only those summaries through the shuffle, and merges
+them. Each reported count is a lower bound at most ``n / (capacity + 1)`` below the
+true count, where ``n`` is the group's number of items, however skewed the items
+are and however many distinct items there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def heavy_hitters(items: DataFrame, group: str, item: str, capacity: int) -> DataFrame:
+    """Per ``group``: ``item``, ``lower`` (a lower bound of its count), ``n`` (the
+    group's item count) and ``max_error`` (``n / (capacity + 1)``)."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained (no module globals), so Python workers need no copy of this package.
+        import pandas
+
+        def prune(counts: dict) -> dict:
+            if len(counts) <= capacity:
+                return counts
+            cut = sorted(counts.values(), reverse=True)[capacity]
+            return {k: c - cut for k, c in counts.items() if c > cut}
+
+        counts: dict = {}
+        totals: dict = {}
+        for pdf in batches:
+            for (g, it), c in pdf.groupby([group, item], dropna=False).size().items():
+                d = counts.setdefault(g, {})
+                d[it] = d.get(it, 0) + int(c)
+                totals[g] = totals.get(g, 0) + int(c)
+            for g in list(counts):
+                if len(counts[g]) > 2 * capacity:
+                    counts[g] = prune(counts[g])
+        rows = []
+        for g, d in counts.items():
+            rows += [(g, it, c, 0) for it, c in prune(d).items()]
+            rows.append((g, None, 0, totals[g]))
+        yield pandas.DataFrame(rows, columns=[group, item, "c", "n"])
+
+    gtype = dict(items.dtypes)[group]
+    itype = dict(items.dtypes)[item]
+    parts = items.select(group, item).mapInPandas(summarise, f"{group} {gtype}, {item} {itype}, c long, n long")
+    totals = parts.groupBy(group).agg(F.sum("n").alias("n"))
+    merged = parts.where(F.col(item).isNotNull()).groupBy(group, item).agg(F.sum("c").alias("c"))
+    rank = Window.partitionBy(group).orderBy(F.col("c").desc())
+    ranked = merged.withColumn("_r", F.row_number().over(rank))
+    cut = ranked.where(F.col("_r") == capacity + 1).select(group, F.col("c").alias("_cut"))
+    pruned = (ranked.where(F.col("_r") <= capacity).join(cut, group, "left")
+              .select(group, item, (F.col("c") - F.coalesce("_cut", F.lit(0))).alias("lower"))
+              .where(F.col("lower") > 0))
+    return pruned.join(totals, group).withColumn("max_error", F.col("n") / float(capacity + 1))

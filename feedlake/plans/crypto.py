@@ -292,3 +292,12 @@ def coin_hourly_asof(spark: SparkSession, source_dir: str, start: str = "2026-03
     latest = F.last(F.when(F.col("last_updated").isNotNull(), F.struct("last_updated", "price_usd")), True).over(w)
     return filled.select("coin_id", "hour", latest["price_usd"].alias("price_usd"),
                          latest["last_updated"].alias("as_of"))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Each coin's daily median and 95th percentile price within a rank error of
+    ``1 / accuracy`` of the day's quotes, from a fixed-size summary per group."""
+    q = F.percentile_approx(F.col("price_usd").cast("double"), [0.5, 0.95], accuracy)
+    return (cleaned_quotes(spark, source_dir).groupBy("coin_id", "ingestion_date")
+            .agg(F.count(F.lit(1)).alias("quotes"), q.alias("_q"))
+            .select("coin_id", "ingestion_date", "quotes", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))

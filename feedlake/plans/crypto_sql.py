@@ -135,3 +135,12 @@ SELECT g.coin_id, g.hour, x.price_usd, x.last_updated AS as_of
 FROM grid g LEFT JOIN LATERAL (
   SELECT price_usd, last_updated FROM q WHERE q.coin_id = g.coin_id AND q.last_updated <= g.hour
   ORDER BY last_updated DESC, price_usd DESC LIMIT 1) x ON true"""
+
+STREAM_COIN_HOURLY_BARS_SQL = "WITH " + CLEANED_CRYPTO_CTE + r"""
+SELECT coin_id, time_bucket(INTERVAL 1 HOUR, last_updated) AS window_start,
+  arg_min(price_usd, (last_updated, price_usd)) AS open, max(price_usd) AS high, min(price_usd) AS low,
+  arg_max(price_usd, (last_updated, price_usd)) AS close, count(*) AS quotes
+FROM cleaned WHERE last_updated IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_QUOTE_DEDUP_SQL = r"""
+SELECT id, current_price, last_updated, ingestion_date, fetched_at, landed_at FROM (SELECT DISTINCT * FROM coin_quotes)"""

@@ -238,3 +238,74 @@ def news_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
                    .select("response_id", "position", "ingestion_date", "region").distinct())
     return (per_article.join(weights, "response_id").groupBy("ingestion_date", "region")
             .agg(F.sum("_copies").alias("articles")))
+
+
+# --- sketches --------------------------------------------------------------------------
+
+def approx_top_keywords(spark: SparkSession, source_dir: str, support: float = 0.01,
+                        tolerance: float = 0.005, capacity: int = 1000) -> DataFrame:
+    """Each day's heavy-hitter keywords in one pass with bounded error.
+
+    With ``n`` keyword occurrences in a day, every keyword seen at least
+    ``support * n`` times is listed, none seen fewer than ``(support - tolerance) * n``
+    times is, and each estimate is within ``tolerance * n`` of the true count. A
+    Misra-Gries summary of ``capacity`` counters per day and task bounds the error
+    by ``n / (capacity + 1)``, which must not exceed ``tolerance / 2``.
+    """
+    from feedlake.operators.sketches import heavy_hitters
+
+    if 1.0 / (capacity + 1) > tolerance / 2:
+        raise ValueError("capacity too small for the tolerance")
+    hh = heavy_hitters(keyword_occurrences(spark, source_dir), "ingestion_date", "keyword", capacity)
+    # Listed when the lower bound clears the midpoint of the two support levels.
+    listed = hh.where(F.col("lower") >= (support - tolerance / 2) * F.col("n"))
+    return listed.select("ingestion_date", "keyword",
+                         (F.col("lower") + F.col("max_error") / 2).cast("double").alias("count_estimate"))
+
+
+# --- near-duplicate titles ---------------------------------------------------------------
+
+JACCARD_THRESHOLD = 0.8
+MIN_TITLE_WORDS = 3
+
+
+def _title_sets(spark: SparkSession, source_dir: str):
+    from feedlake.operators.similarity import distinct_sets, word_set
+
+    titles = current_articles(spark, source_dir).select("article_id", word_set(F.col("title")).alias("words"))
+    sets, members = distinct_sets(titles, "article_id", "words", MIN_TITLE_WORDS)
+    return sets.cache(), members.cache()
+
+
+def news_near_duplicates(spark: SparkSession, source_dir: str, bands: int = 12, rows: int = 4) -> DataFrame:
+    """Pairs of different current articles whose titles are near copies (word-set
+    Jaccard >= 0.8), found with MinHash banding: a true pair is missed with
+    probability ``(1 - 0.8**rows) ** bands`` (0.2% by default) and every reported
+    pair is verified exactly."""
+    from feedlake.operators.similarity import document_pairs, minhash_candidates, verified_set_pairs
+
+    sets, members = _title_sets(spark, source_dir)
+    pairs = verified_set_pairs(sets, minhash_candidates(sets, bands, rows), JACCARD_THRESHOLD)
+    return document_pairs(members, pairs).select(
+        F.col("id_a").alias("article_id_a"), F.col("id_b").alias("article_id_b"), "jaccard")
+
+
+def news_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of current articles connected by near-copy titles (every pair with
+    Jaccard >= 0.8, found exactly by prefix filtering), each labelled with its
+    smallest article id. Components are computed on distinct titles, so copies of
+    one title never multiply the work."""
+    from feedlake.operators.components import connected_components
+    from feedlake.operators.similarity import prefix_candidates, verified_set_pairs
+
+    sets, members = _title_sets(spark, source_dir)
+    edges = verified_set_pairs(sets, prefix_candidates(sets, JACCARD_THRESHOLD), JACCARD_THRESHOLD)
+    nodes = members.groupBy(F.col("sid").alias("node")).agg(F.min("id").alias("label"),
+                                                            F.count(F.lit(1)).alias("_n"))
+    labels = connected_components(nodes.select("node", "label"),
+                                  edges.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    sized = labels.join(nodes.select("node", "_n"), "node")
+    sizes = sized.groupBy("label").agg(F.sum("_n").alias("size"))
+    return (members.join(labels.withColumnRenamed("node", "sid"), "sid").join(sizes, "label")
+            .where(F.col("size") >= 2)
+            .select(F.col("id").alias("article_id"), F.col("label").alias("cluster_id"), "size"))

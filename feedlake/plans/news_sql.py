@@ -106,3 +106,15 @@ NEWS_BY_REGION_SQL = "WITH " + NEWS_ARTICLES_CTE + r""", cc AS (
 SELECT ingestion_date, region, count(*) AS articles FROM m GROUP BY 1, 2
 UNION ALL
 SELECT ingestion_date, 'unknown', count(*) FROM k2 WHERE rid NOT IN (SELECT rid FROM m) GROUP BY 1"""
+
+STREAM_KEYWORD_WINDOWS_SQL = "WITH " + NEWS_ARTICLES_CTE + r""", kw2 AS (
+  SELECT CASE WHEN regexp_full_match(a.pubDate, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN timezone('UTC', TRY_STRPTIME(a.pubDate, '%Y-%m-%d %H:%M:%S')) END AS published_at,
+    unnest(list_distinct(list_filter(list_transform(a.keywords,
+      lambda x: lower(regexp_replace(x, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))), lambda x: x IS NOT NULL AND x <> ''))) AS keyword
+  FROM kept
+), w AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, published_at) - to_hours(CAST(s AS BIGINT)) AS window_start, keyword
+  FROM kw2, (SELECT unnest(range(0, 6)) AS s) WHERE published_at IS NOT NULL
+)
+SELECT window_start, keyword, count(*) AS articles FROM w GROUP BY 1, 2 HAVING count(*) >= 5"""

@@ -43,3 +43,13 @@ SELECT d.ingestion_date, e.entity,
   (SELECT count(*) FROM landed_objects o
     WHERE contains(o.object_key, d.ingestion_date) AND split_part(o.object_key, '/', 3) = e.entity) = 0 AS missing
 FROM days d, entities e"""
+
+LAND_RAW_PAYLOADS_SQL = r"""
+SELECT source, split_part(object_key, '/', 3) AS entity, ingestion_date, count(*) AS objects, sum(size_bytes) AS bytes
+FROM landed_objects GROUP BY 1, 2, 3"""
+
+STREAM_ARRIVAL_MONITOR_SQL = r"""
+SELECT source, ingestion_date, count(*) AS objects, sum(size_bytes) AS bytes,
+  count(*) FILTER (WHERE size_bytes = 0) AS empty,
+  count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) AS DATE) > CAST(ingestion_date AS DATE)) AS late
+FROM landed_objects GROUP BY 1, 2"""
