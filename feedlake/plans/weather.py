@@ -321,3 +321,33 @@ def forecast_hour_utc(spark: SparkSession, source_dir: str) -> DataFrame:
         "timezone", "forecast_hour").distinct()
     return pairs.select("timezone", "forecast_hour",
                         wall_clock_to_utc(F.col("forecast_hour"), F.col("timezone")).alias("forecast_utc"))
+
+
+def location_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region of every registered city: its country (trimmed) matched exactly to the
+    cleaned country names (trimmed), taking the region of the latest day, ties by
+    the smallest region text."""
+    from feedlake.functions.arrays import strip_space
+    from feedlake.plans.countries import cleaned_countries
+
+    c = cleaned_countries(spark, source_dir).select(
+        strip_space(F.col("country_name")).alias("_k"), "ingestion_date", "region")
+    latest = c.groupBy("_k").agg(F.max("ingestion_date").alias("_d"))
+    regions = (c.join(latest, "_k").where(F.col("ingestion_date") == F.col("_d"))
+               .groupBy("_k").agg(F.min("region").alias("region")))
+    locs = read_raw(spark, source_dir, "locations").select("city", strip_space(F.col("country")).alias("_k"))
+    return locs.join(regions, "_k", "left").select("city", "region")
+
+
+def weather_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean current-forecast temperature per world region and forecast date, with the
+    cities and hours behind it; cities without a matching country go to
+    ``unknown``."""
+    from feedlake.operators.sizing import broadcast_if_small
+
+    regions = broadcast_if_small(location_regions(spark, source_dir))
+    cur = _current(spark, source_dir).join(regions, "city", "left")
+    region = F.coalesce(F.col("region"), F.lit("unknown"))
+    return (cur.groupBy(region.alias("region"), F.to_date("forecast_hour").alias("forecast_date"))
+            .agg(F.countDistinct("city").alias("cities"), F.count(F.lit(1)).alias("hours"),
+                 F.avg(F.col("temp_c").cast("double")).alias("avg_temp_c")))

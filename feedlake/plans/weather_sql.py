@@ -160,3 +160,18 @@ c AS (
 SELECT fetch_id, cand AS nearest_city, distance_km, cand = city AS matches_tag
 FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY distance_km, cand) AS rn FROM c)
 WHERE rn = 1"""
+
+WEATHER_BY_REGION_SQL = "WITH " + CURRENT_FORECAST_CTE + r""", cc AS (
+  SELECT regexp_replace(name.common, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS k, ingestion_date, region
+  FROM country_records
+  WHERE name.common IS NOT NULL AND population IS NOT NULL AND population >= 0 AND area IS NOT NULL
+), reg AS (
+  SELECT k, min(region) AS region FROM cc c
+  WHERE ingestion_date = (SELECT max(ingestion_date) FROM cc c2 WHERE c2.k = c.k) GROUP BY k
+), lr AS (
+  SELECT l.city, r.region FROM locations l
+  LEFT JOIN reg r ON r.k = regexp_replace(l.country, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')
+)
+SELECT coalesce(lr.region, 'unknown') AS region, CAST(cur.forecast_hour AS DATE) AS forecast_date,
+  count(DISTINCT cur.city) AS cities, count(*) AS hours, avg(CAST(cur.temp_c AS DOUBLE)) AS avg_temp_c
+FROM cur LEFT JOIN lr ON cur.city = lr.city GROUP BY 1, 2"""
