@@ -16,9 +16,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     the number of rounds is the graph diameter. Lineage is cut with reliable
     checkpoints so long runs survive lost executors.
     """
+    # Edges are materialised once; every round reuses them instead of re-deriving them.
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = nodes.select("node", "label")
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    touched = both.select(F.col("src").alias("node")).distinct()
+    # Nodes without edges keep their label; only connected nodes take part in the rounds.
+    alone = nodes.join(touched, "node", "left_anti").select("node", "label")
+    labels = nodes.join(touched, "node", "left_semi").select("node", "label")
     for i in range(max_iterations):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
@@ -33,5 +37,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels
+            return labels.unionByName(alone)
     raise RuntimeError(f"labels still changing after {max_iterations} rounds")

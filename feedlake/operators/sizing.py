@@ -18,3 +18,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_fanout(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores before a
+    step that multiplies its rows (exploding arrays).
+
+    A small table often arrives as a single file split, and a 168-fold explode of it
+    would then run in one task. Inputs that already have enough partitions are
+    returned unchanged, so large scans are never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -23,8 +23,10 @@ def write_snapshot(spark: SparkSession, cleaned: DataFrame, target: str, schema:
     log.info("%s: %d rows kept over %d days", dataset, report["rows"], len(report["days"]))
     out = read_days(spark, target, schema)
     if report_by:
-        for row in out.rollup(*report_by).count().collect():
-            log.info("%s rows %s: %d", dataset, row.asDict(), row["count"])
+        # Kept rows per group and in total (the rollup's all-null row), stored beside
+        # the snapshot rather than collected, since the groups grow with the data.
+        (out.rollup(*report_by).agg(F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(f"{target.rstrip('/')}/_report"))
     return out
 
 

@@ -72,23 +72,32 @@ def publish(spark: SparkSession, cleaned: dict[str, DataFrame], sink: Sink,
     report = []
     for table, rows in conformed.items():
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        per_day = {r[0]: (r[1], r[2]) for r in rows.groupBy(DAY_COL).agg(
-            F.count(F.when(F.col("_ok"), 1)), F.count(F.when(~F.col("_ok"), 1))).collect()}
+        existing = sink.day_counts(spark, table)
+        if existing:
+            # Some days are already there: compare each day's loadable rows with them.
+            per_day = {r[0]: (r[1], r[2]) for r in rows.groupBy(DAY_COL).agg(
+                F.count(F.when(F.col("_ok"), 1)), F.count(F.when(~F.col("_ok"), 1))).collect()}
+            partial = sorted(d for d, (n, _) in per_day.items() if existing.get(d, 0) not in (0, n))
+            if partial:
+                rows.unpersist()
+                raise RuntimeError(f"serving table {table} holds a partial load for {partial}; "
+                                   "remove those days in the database and rerun")
+            to_load = sorted(d for d, (n, _) in per_day.items() if n > 0 and existing.get(d, 0) == 0)
+            loadable = rows.where(F.col("_ok") & F.col(DAY_COL).isin(to_load)) if to_load else None
+        else:
+            # An empty table cannot hold a partial day: load everything in one pass.
+            loadable = rows.where(F.col("_ok"))
+        if loadable is not None:
+            sink.append(loadable.drop("_ok"), table)
+        rejected_rows = rows.where(~F.col("_ok")).drop("_ok")
         if quarantine_root is not None:
             # Replaces the rejected rows of every day that has some.
-            write_days(rows.where(~F.col("_ok")).drop("_ok"), f"{quarantine_root}/{table}",
-                       name=f"{table}_rejected")
-        existing = sink.day_counts(spark, table)
-        partial = sorted(d for d, (n, _) in per_day.items() if existing.get(d, 0) not in (0, n))
-        if partial:
-            raise RuntimeError(f"serving table {table} holds a partial load for {partial}; "
-                               "remove those days in the database and rerun")
-        to_load = sorted(d for d, (n, _) in per_day.items() if n > 0 and existing.get(d, 0) == 0)
-        if to_load:
-            sink.append(rows.where(F.col("_ok") & F.col(DAY_COL).isin(to_load)).drop("_ok"), table)
-            log.info("%s: appended %d days", table, len(to_load))
+            write_days(rejected_rows, f"{quarantine_root}/{table}", name=f"{table}_rejected")
+        rejected = {r[0]: r[1] for r in rejected_rows.groupBy(DAY_COL).count().collect()}
+        days = {r[0] for r in rows.select(DAY_COL).distinct().collect()}
         after = sink.day_counts(spark, table)
-        report += [(table, d, after.get(d, 0), rejected) for d, (_, rejected) in per_day.items()]
+        report += [(table, d, after.get(d, 0), rejected.get(d, 0)) for d in sorted(days)]
+        log.info("%s: %d days published", table, len(days))
         rows.unpersist()
     return spark.createDataFrame(report, "table_name string, ingestion_date string, rows bigint, rejected bigint")
 

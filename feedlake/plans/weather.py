@@ -25,6 +25,7 @@ from feedlake.functions import (
     weather_label,
 )
 from feedlake.operators.latest import latest_by_key
+from feedlake.operators.sizing import spread_for_fanout
 from feedlake.operators.reshape import unnest_parallel
 from feedlake.operators.rules import first_failing, lower_bound, open_range, required
 from feedlake.plans.common import stamp, write_snapshot
@@ -48,6 +49,7 @@ def forecast_positions(docs: DataFrame) -> DataFrame:
     null past its end and a null array gives no positions. Carries the document's
     ``fetch_id``, ``fetched_at`` and the 1-based ``position``.
     """
+    docs = spread_for_fanout(docs.select(*_DOC_COLS, "hourly"))
     rows = unnest_parallel(docs, _HOURLY, keep=_DOC_COLS, position="position")
     cw = F.col("current_weather")
     return rows.select(
