@@ -17,6 +17,7 @@ from feedlake.functions import first_element
 from feedlake.functions.arrays import strip_space
 from feedlake.operators.history import merge_versions
 from feedlake.operators.latest import latest_by_key
+from feedlake.operators.sizing import broadcast_if_small
 from feedlake.operators.rules import lower_bound, required
 from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_COUNTRIES
@@ -100,7 +101,9 @@ def country_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
              .select("ingestion_date", F.lag("ingestion_date").over(w).alias("prev_date"))
              .where(F.col("prev_date").isNotNull()))
     compared = [*ATTRIBUTES, "population", "area"]
-    cur = d.join(F.broadcast(pairs), "ingestion_date")
+    # One row per day present: tiny, but still shipped only behind a size check.
+    pairs = broadcast_if_small(pairs)
+    cur = d.join(pairs, "ingestion_date")
     prev = d.select("country_name", F.col("ingestion_date").alias("prev_date"),
                     *[F.col(c).alias(f"p_{c}") for c in compared])
     both = cur.join(prev, ["country_name", "prev_date"], "left")
@@ -111,7 +114,7 @@ def country_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     forward = both.groupBy("ingestion_date").agg(
         F.count(F.when(~seen_before, 1)).alias("added"),
         F.count(F.when(seen_before & ~same, 1)).alias("changed"))
-    gone = (prev.join(F.broadcast(pairs), "prev_date")
+    gone = (prev.join(pairs, "prev_date")
             .join(d.select("country_name", "ingestion_date"), ["country_name", "ingestion_date"], "left_anti")
             .groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("removed")))
     return (pairs.join(forward, "ingestion_date", "left").join(gone, "ingestion_date", "left")

@@ -178,7 +178,11 @@ def coin_rank_changes(spark: SparkSession, source_dir: str, k: int = 100) -> Dat
 
 
 def usual_top_coins(cleaned: DataFrame, k: int = 10) -> DataFrame:
-    """Coins in the daily top ``k`` on at least half of the days that have a listing."""
+    """Coins in the daily top ``k`` on at least half of the days that have a listing.
+
+    At most ``2 * k`` coins can qualify (each listed day has ``k`` slots), so the
+    result is always small enough to broadcast.
+    """
     top = top_coins(cleaned, k).select("ingestion_date", "coin_id").cache()
     days = top.select("ingestion_date").distinct().count()
     per = top.groupBy("coin_id").agg(F.countDistinct("ingestion_date").alias("_n"))

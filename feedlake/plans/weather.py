@@ -282,7 +282,9 @@ def doc_location_match(spark: SparkSession, source_dir: str, max_km: float = 25.
     locs = read_raw(spark, source_dir, "locations").select(
         "city", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    return (_distinct_docs(spark, source_dir).join(F.broadcast(locs), "city", "left")
+    from feedlake.operators.sizing import broadcast_if_small
+
+    return (_distinct_docs(spark, source_dir).join(broadcast_if_small(locs), "city", "left")
             .select("fetch_id", "city", d.alias("distance_km"), (d > max_km).alias("far")))
 
 
