@@ -50,3 +50,11 @@ def unnest_parallel(df: DataFrame, arrays: Mapping[str, str], keep: Sequence[str
     if position is not None:
         out = out.withColumn(position, (F.col("_pos") + 1).cast("int"))
     return out.drop("_pos", "_z")
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate frames with the same columns, matched by name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -309,3 +309,11 @@ def news_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return (members.join(labels.withColumnRenamed("node", "sid"), "sid").join(sizes, "label")
             .where(F.col("size") >= 2)
             .select(F.col("id").alias("article_id"), F.col("label").alias("cluster_id"), "size"))
+
+
+def article_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every element of every response's ``results`` as one row with its envelope id,
+    day and 1-based position, before any rule is applied."""
+    return articles(_envelopes(spark, source_dir)).select(
+        "response_id", "position", "article_id", "title", "description", "pubDate", "source_id",
+        "duplicate", "ingestion_date")

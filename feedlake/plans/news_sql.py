@@ -118,3 +118,8 @@ STREAM_KEYWORD_WINDOWS_SQL = "WITH " + NEWS_ARTICLES_CTE + r""", kw2 AS (
   FROM kw2, (SELECT unnest(range(0, 6)) AS s) WHERE published_at IS NOT NULL
 )
 SELECT window_start, keyword, count(*) AS articles FROM w GROUP BY 1, 2 HAVING count(*) >= 5"""
+
+ARTICLE_ROWS_SQL = "WITH " + NEWS_ARTICLES_CTE + r"""
+SELECT response_id, CAST(position AS INTEGER) AS position, a.article_id, a.title, a.description, a.pubDate,
+       a.source_id, a.duplicate, ingestion_date
+FROM arts"""

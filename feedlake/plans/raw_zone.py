@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import json_kind, payload_status, utc_date, utc_hours_since_day_start
 from feedlake.functions.json import integral_field, number_field, text_field
 from feedlake.plans.common import log
+from feedlake.operators.reshape import union_all
 from feedlake.session import work_dir
 from feedlake.sources.landing import land_raw, read_landed
 from feedlake.sources.snapshots import write_days
@@ -221,10 +222,7 @@ def data_freshness(spark: SparkSession, source_dir: str, start: str = SPAN[0], e
             F.lit(name).alias("dataset"), F.max("ingestion_date").alias("latest_day"),
             F.max(landed).alias("latest_landing"), F.countDistinct("ingestion_date").alias("days_present"),
             (F.lit(span_days) - F.countDistinct(in_span)).cast("long").alias("days_missing")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,10 +237,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("late_rows"),
             F.max(utc_hours_since_day_start(F.col(landed), F.col("ingestion_date"))).alias("max_delay_hours"))
             .select(F.lit(name).alias("dataset"), "ingestion_date", "late_rows", "max_delay_hours"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def exact_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,10 +249,7 @@ def exact_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.lit(name).alias("table_name"), F.sum("_n").cast("long").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",
+    return union_all(parts).select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",
                       (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("repeated"))
 
 

@@ -20,6 +20,7 @@ from feedlake.plans import countries, crypto, news, weather
 from feedlake.plans.common import log
 from feedlake.plans.raw_zone import require_arrivals
 from feedlake.schemas import CLEAN_TABLES
+from feedlake.operators.reshape import union_all
 from feedlake.session import run_clock, work_dir
 from feedlake.sources.serving import Sink, TableSink, conform, length_violations, within_limits
 from feedlake.sources.snapshots import DAY_COL, read_days, write_days
@@ -58,10 +59,7 @@ def serving_length_violations(spark: SparkSession, source_dir: str) -> DataFrame
     """Every cleaned string longer than its serving column's VARCHAR limit, per
     table, column and day, before anything is loaded."""
     parts = [length_violations(df, name) for name, df in cleaned_datasets(spark, source_dir).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def publish(spark: SparkSession, cleaned: dict[str, DataFrame], sink: Sink,
@@ -120,10 +118,7 @@ def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         else:
             g = df.rollup(DAY_COL).count().withColumn("city", F.lit(None).cast("string"))
         parts.append(g.select(F.lit(name).alias("dataset"), DAY_COL, "city", F.col("count").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def latest_landed_day(spark: SparkSession, source_dir: str) -> str:
@@ -200,7 +195,4 @@ def snapshot_day_counts(spark: SparkSession, root: str, datasets: Sequence[str]
     parts = [read_days(spark, f"{root}/{name}", CLEAN_TABLES[name]).groupBy(DAY_COL).count()
              .select(F.lit(name).alias("dataset"), DAY_COL, F.col("count").alias("rows"))
              for name in datasets]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

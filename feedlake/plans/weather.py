@@ -355,3 +355,9 @@ def weather_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return (cur.groupBy(region.alias("region"), F.to_date("forecast_hour").alias("forecast_date"))
             .agg(F.countDistinct("city").alias("cities"), F.count(F.lit(1)).alias("hours"),
                  F.avg(F.col("temp_c").cast("double")).alias("avg_temp_c")))
+
+
+def forecast_hour_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every hourly position of every forecast document, zipped from the parallel
+    arrays and typed, before any rule is applied (kept and rejected alike)."""
+    return forecast_positions(_docs(spark, source_dir))

@@ -175,3 +175,5 @@ WEATHER_BY_REGION_SQL = "WITH " + CURRENT_FORECAST_CTE + r""", cc AS (
 SELECT coalesce(lr.region, 'unknown') AS region, CAST(cur.forecast_hour AS DATE) AS forecast_date,
   count(DISTINCT cur.city) AS cities, count(*) AS hours, avg(CAST(cur.temp_c AS DOUBLE)) AS avg_temp_c
 FROM cur LEFT JOIN lr ON cur.city = lr.city GROUP BY 1, 2"""
+
+FORECAST_HOUR_POSITIONS_SQL = "WITH " + WEATHER_POSITIONS_CTE + " SELECT * FROM typed"
