@@ -11,7 +11,6 @@ a cross join, and most points settle in the first round.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 from feedlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from feedlake.operators.sizing import broadcast_if_small
 
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-
-
 def _unit_vector(lat: str, lon: str):
     la, lo = F.radians(F.col(lat)), F.radians(F.col(lon))
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
@@ -52,9 +48,10 @@ def nearest_neighbour(points: DataFrame, candidates: DataFrame, point_id: str,
         ccells = _cells(cxyz, side)
         index = broadcast_if_small(cands.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(ccells)]))
         pcells = _cells(pxyz, side)
-        probe = pending.select(
-            "*", F.explode(F.array(*[F.array(*[pc + o for pc, o in zip(pcells, off)]) for off in _OFFSETS])).alias("_cell"))
-        probe = probe.select("*", *[F.col("_cell")[i].alias(f"_c{i}") for i in range(3)]).drop("_cell")
+        # The 27 cells around the point: three small explodes keep the generated code compact.
+        probe = pending
+        for i, pc in enumerate(pcells):
+            probe = probe.withColumn(f"_c{i}", F.explode(F.sequence(pc - 1, pc + 1)))
         pairs = probe.join(index, ["_c0", "_c1", "_c2"])
         d = haversine_km(F.col(plat), F.col(plon), F.col("_clat"), F.col("_clon"), radius_km)
         best = pairs.groupBy(point_id).agg(F.min(F.struct(d.alias("distance_km"), F.col(cand_id))).alias("_b"))
