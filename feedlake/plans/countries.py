@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedlake.functions import first_element
 from feedlake.functions.arrays import strip_space
 from feedlake.operators.history import merge_versions
-from feedlake.operators.latest import latest_by_key
 from feedlake.operators.sizing import broadcast_if_small
 from feedlake.operators.rules import lower_bound, required
 from feedlake.plans.common import stamp, write_snapshot

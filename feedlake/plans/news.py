@@ -61,13 +61,18 @@ def drop_reason() -> Column:
     ])
 
 
+def published_at() -> Column:
+    """Publication time: ``pubDate`` read as ``yyyy-MM-dd HH:mm:ss`` in UTC; other text gives null."""
+    return parse_utc_pattern(F.col("pubDate"))
+
+
 def shape_article(extra: Sequence[str] = ()) -> list[Column | str]:
     return [
         "article_id", "title", "description", F.col("link").alias("url"),
         F.col("source_id").alias("source"), "source_name", "source_priority", "language",
         join_list(F.col("country")).alias("country"), join_list(F.col("category")).alias("category"),
         join_list(F.col("keywords")).alias("keywords"),
-        parse_utc_pattern(F.col("pubDate")).alias("published_at"),
+        published_at().alias("published_at"),
         F.col("duplicate").alias("is_duplicate"), "ingestion_date", "ingested_at", *extra,
     ]
 

@@ -145,7 +145,7 @@ def keyword_windows_stream(spark: SparkSession, source: str, table: str, checkpo
     slide by one hour."""
     env = raw_stream(spark, source, "news_responses", files, files_per_batch)
     arts = news.articles(env).where(news.keep_article())
-    published = news.shape_article()[11]
+    published = news.published_at()
     words = arts.select(published.alias("published_at"),
                         F.explode(normalised_elements(F.col("keywords"))).alias("keyword")).where(
         F.col("published_at").isNotNull())

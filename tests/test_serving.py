@@ -1,6 +1,5 @@
 """Serving: conforming, VARCHAR checks, rerunnable publishing and day refreshes."""
 
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F

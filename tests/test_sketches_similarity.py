@@ -4,7 +4,6 @@ search, union-find clusters, exact keyword counts and exact price ranks."""
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import AT_SQL, data_dir, duck
 from feedlake.operators.components import connected_components

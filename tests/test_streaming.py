@@ -1,7 +1,6 @@
 """Streaming jobs: the input lands in three day-ordered batches with a restart from
 the checkpoint after each, and the final tables must equal the batch results."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import AT, data_dir
@@ -100,7 +99,7 @@ def test_stream_keyword_windows_equals_batch(spark):
     got = read_current(spark, f"{root}/w")
     env = read_raw(spark, src, "news_responses")
     a = news.articles(env).where(news.keep_article())
-    words = a.select(news.shape_article()[11].alias("p"),
+    words = a.select(news.published_at().alias("p"),
                      F.explode(F.array_distinct(F.filter(F.transform("keywords", lambda x: F.lower(F.regexp_replace(x, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))), lambda x: x.isNotNull() & (F.length(x) > 0)))).alias("keyword")).where(F.col("p").isNotNull())
     want = words.groupBy(F.window("p", "6 hours", "1 hour").start.alias("window_start"), "keyword").agg(F.count(F.lit(1)).alias("articles"))
     assert _rows(got) == _rows(want)
