@@ -38,10 +38,12 @@ def minhash_candidates(sets: DataFrame, bands: int = 12, rows: int = 4) -> DataF
     A pair with similarity ``s`` becomes a candidate with probability
     ``1 - (1 - s**rows) ** bands``: 0.998 at s = 0.8 for 12 bands of 4.
     """
-    def seeded(i: int):
-        return lambda w: F.xxhash64(w, F.lit(i))
-
-    sig = F.array(*[F.array_min(F.transform("words", seeded(i))) for i in range(bands * rows)])
+    n = bands * rows
+    seeds = F.array(*[F.lit(i) for i in range(n)])
+    start = F.array_repeat(F.lit(2 ** 63 - 1).cast("long"), n)
+    # One pass over the words keeps the element-wise minimum of n seeded hashes.
+    sig = F.aggregate("words", start, lambda acc, w: F.zip_with(
+        acc, F.transform(seeds, lambda s: F.xxhash64(w, s)), lambda a, b: F.least(a, b)))
     keyed = sets.select("sid", sig.alias("sig")).select(
         "sid", F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
                                             F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("h"))
