@@ -32,3 +32,16 @@ def spread_for_fanout(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def balanced_for_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Rebalance rows by ``cols`` before a partitioned write, so each partition folder
+    gets a few right-sized files instead of one small file per task.
+
+    Only with adaptive execution on, which coalesces small partitions and splits
+    skewed ones, so one day holding a third of the rows is still written by many
+    tasks. Without it the rows are written as they are.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *cols)
+    return df

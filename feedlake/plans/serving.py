@@ -88,10 +88,10 @@ def publish(spark: SparkSession, cleaned: dict[str, DataFrame], sink: Sink,
         if loadable is not None:
             sink.append(loadable.drop("_ok"), table)
         rejected_rows = rows.where(~F.col("_ok")).drop("_ok")
-        if quarantine_root is not None:
+        rejected = {r[0]: r[1] for r in rejected_rows.groupBy(DAY_COL).count().collect()}
+        if quarantine_root is not None and rejected:
             # Replaces the rejected rows of every day that has some.
             write_days(rejected_rows, f"{quarantine_root}/{table}", name=f"{table}_rejected")
-        rejected = {r[0]: r[1] for r in rejected_rows.groupBy(DAY_COL).count().collect()}
         days = {r[0] for r in rows.select(DAY_COL).distinct().collect()}
         after = sink.day_counts(spark, table)
         report += [(table, d, after.get(d, 0), rejected.get(d, 0)) for d in sorted(days)]

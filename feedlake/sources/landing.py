@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.operators.sizing import balanced_for_write
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("size_bytes", T.LongType()),
@@ -51,7 +53,7 @@ def land_raw(objects: DataFrame, root: str) -> dict:
     spark = objects.sparkSession
     obs = Observation("land_raw")
     cols = [f.name for f in LANDED_SCHEMA.fields]
-    batch = objects.select(*cols).observe(
+    batch = balanced_for_write(objects.select(*cols), *_PARTS).observe(
         obs, F.count(F.lit(1)).alias("objects"),
         F.collect_set(F.struct(*[F.col(p) for p in _PARTS])).alias("leaves"))
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.operators.sizing import balanced_for_write
+
 S, L, D, I, B, TS = (T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(),
                      T.BooleanType(), T.TimestampType())
 NTZ = T.TimestampNTZType()
@@ -177,7 +179,8 @@ class TableSink(Sink):
             raise
 
     def append(self, df, table):
-        df.write.mode("append").partitionBy("ingestion_date").parquet(self._path(table))
+        balanced_for_write(df, "ingestion_date").write.mode("append").partitionBy("ingestion_date").parquet(
+            self._path(table))
 
     def read(self, spark, table):
         schema = serving_schema(table)

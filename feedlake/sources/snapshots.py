@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.operators.sizing import balanced_for_write
+
 DAY_COL = "ingestion_date"
 
 
@@ -30,8 +32,8 @@ def write_days(df: DataFrame, table_path: str, days: Iterable[str] | None = None
     the counts are returned as ``{"rows": n, "days": [...]}``.
     """
     obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.collect_set(DAY_COL).alias("days"))
+    observed = balanced_for_write(df, DAY_COL).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.collect_set(DAY_COL).alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COL).parquet(table_path))
     metrics = obs.get
