@@ -74,3 +74,11 @@ def utc_hour_ceil(ts: Column) -> Column:
 def utc_text_instant(text: str) -> Column:
     """A literal instant from ``yyyy-MM-dd HH:mm:ss`` text read in UTC."""
     return F.to_timestamp(F.lit(text + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
+
+
+def wall_clock_seconds(ntz: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock ``TIMESTAMP_NTZ`` value, read as
+    if it were UTC, so no session time zone (or its daylight saving) is involved."""
+    utc = F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
+                           F.second(ntz), F.lit("UTC"))
+    return F.unix_seconds(utc)

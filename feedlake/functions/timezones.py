@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.functions.casts import wall_clock_seconds
+
 #: Longest span over which two offset changes are looked for, in hours.
 _TRANSITION_WINDOW_HOURS = 6
 
@@ -34,10 +36,10 @@ def wall_clock_kind(wall: Column, tz: Column) -> Column:
     twice, else null."""
     first = F.convert_timezone(tz, F.lit("UTC"), wall)
     round_trip = _local(first, tz)
-    offset_s = F.timestamp_diff("SECOND", first, round_trip)
-    later = F.timestamp_add("HOUR", F.lit(_TRANSITION_WINDOW_HOURS), first)
-    later_offset_s = F.timestamp_diff("SECOND", later, _local(later, tz))
-    second = F.timestamp_add("SECOND", offset_s - later_offset_s, first)
+    offset_s = wall_clock_seconds(round_trip) - wall_clock_seconds(first)
+    later = first + F.expr(f"INTERVAL {_TRANSITION_WINDOW_HOURS} HOURS")
+    later_offset_s = wall_clock_seconds(_local(later, tz)) - wall_clock_seconds(later)
+    second = first + F.make_dt_interval(secs=(offset_s - later_offset_s).cast("decimal(18,6)"))
     return (
         F.when(round_trip != wall, F.lit("gap"))
         .when((later_offset_s < offset_s) & (_local(second, tz) == wall), F.lit("overlap"))

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.casts import wall_clock_seconds
 from feedlake.functions import (
     haversine_km,
     parse_wall_clock,
@@ -162,9 +163,7 @@ def weather_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def precipitation_rolling_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precipitation accumulated over the trailing 24 hours (t - 24h, t] of the
     current forecast, per city and hour; missing hours are simply absent."""
-    cur = _current(spark, source_dir).withColumn(
-        "_s", F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("forecast_hour")))
+    cur = _current(spark, source_dir).withColumn("_s", wall_clock_seconds(F.col("forecast_hour")))
     w = Window.partitionBy("city").orderBy("_s").rangeBetween(-24 * 3600 + 1, 0)
     return cur.select(
         "city", "forecast_hour",
@@ -177,8 +176,7 @@ def warm_spells(spark: SparkSession, source_dir: str, threshold: float = 30.0,
     """Runs of at least ``min_hours`` consecutive forecast hours at or above
     ``threshold`` degrees per city; a missing or cooler hour ends a run."""
     cur = _current(spark, source_dir).where(F.col("temp_c") >= threshold)
-    hour_no = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("forecast_hour"))
+    hour_no = F.floor(wall_clock_seconds(F.col("forecast_hour")) / 3600)
     w = Window.partitionBy("city").orderBy("forecast_hour")
     # Consecutive hours share (hour number - row number): the classic gaps-and-islands key.
     runs = cur.withColumn("_run", hour_no - F.row_number().over(w))
