@@ -215,14 +215,37 @@ def news_latest_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- regions -----------------------------------------------------------------------------
 
+#: Largest country lookup applied inside rows; larger ones fall back to a join.
+MAX_LOOKUP_ENTRIES = 100_000
+
+
 def news_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept articles per day and world region, matching their country names to the
-    country snapshots (trimmed, case-insensitive); unmatched articles count under
-    ``unknown``."""
-    from feedlake.operators.sizing import broadcast_if_small
+    country snapshots (trimmed, case-insensitive); articles without a matching
+    name count under ``unknown``.
+
+    The name-to-region lookup has one entry per country name, so it is applied
+    inside each article row as a map (after a size check): the articles are never
+    shuffled, only the final (day, region) counts are.
+    """
     from feedlake.plans.countries import country_regions
 
-    regions = broadcast_if_small(country_regions(spark, source_dir))
+    regions = country_regions(spark, source_dir)
+    entries = regions.limit(MAX_LOOKUP_ENTRIES + 1).collect()
+    if len(entries) > MAX_LOOKUP_ENTRIES:
+        return _news_by_region_join(spark, source_dir, regions)
+    lookup = F.create_map(*[F.lit(x) for e in entries for x in (e["name_key"], e["region"])])
+    arts = articles(_envelopes(spark, source_dir)).where(keep_article())
+    matched = F.array_distinct(F.filter(
+        F.transform(normalised_elements(F.col("country")), lambda n: F.try_element_at(lookup, n)),
+        lambda r: r.isNotNull()))
+    region = F.explode(F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit("unknown"))))
+    return (arts.select("ingestion_date", region.alias("region"))
+            .groupBy("ingestion_date", "region").agg(F.count(F.lit(1)).alias("articles")))
+
+
+def _news_by_region_join(spark: SparkSession, source_dir: str, regions: DataFrame) -> DataFrame:
+    """The same counts with the lookup joined, for lookups too large to inline."""
     env = _envelopes(spark, source_dir)
     # Rows sharing a response_id are copies: count each page once, weighted by copies.
     pages = env.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies"),
@@ -235,7 +258,6 @@ def news_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.explode_outer(normalised_elements(F.col("country"))).alias("name_key"))
     matched = names.join(regions, "name_key", "left").select(
         "response_id", "position", "ingestion_date", F.coalesce("region", F.lit("unknown")).alias("region"))
-    # An article naming some matched and some unmatched countries counts only under the matched regions.
     has_match = matched.groupBy("response_id", "position").agg(
         F.max((F.col("region") != "unknown").cast("int")).alias("_any"))
     per_article = (matched.join(has_match, ["response_id", "position"])
