@@ -68,11 +68,13 @@ def validate_landed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every landed object and write the unusable ones to a quarantine table
     (partitioned by day) before any transform reads them; returns the
     classification of all objects."""
-    status = classify_payloads(_objects(spark, source_dir)).cache()
-    bad = status.where(F.col("status") != "ok").join(
-        _objects(spark, source_dir).select("object_key", "payload"), "object_key")
+    objects = _objects(spark, source_dir)
+    status = payload_status(F.col("payload"), _expected_root()).alias("status")
+    # The quarantine keeps the payload text; it is written from the same scan, no join.
+    bad = objects.select("object_key", "source", "ingestion_date", "payload", status).where(
+        F.col("status") != "ok")
     write_days(bad, work_dir(spark, "raw_quarantine"), name="raw_quarantine")
-    return status
+    return classify_payloads(objects)
 
 
 def _quarantine(spark: SparkSession, rows: DataFrame, name: str) -> None:
