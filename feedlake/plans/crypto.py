@@ -207,9 +207,13 @@ def coin_return_correlation(spark: SparkSession, source_dir: str, min_days: int
 def coin_price_spikes(spark: SparkSession, source_dir: str, threshold: float = 0.2) -> DataFrame:
     """Cleaned quotes more than ``threshold`` away from the coin's median price of
     the day (linear-interpolated median over all quotes, repeats included)."""
+    from feedlake.operators.quantiles import exact_percentiles
+
     cleaned = cleaned_quotes(spark, source_dir)
-    med = cleaned.groupBy("coin_id", "ingestion_date").agg(
-        F.median(F.col("price_usd").cast("double")).alias("median_price"))
+    # Exact medians computed over range partitions, so a coin with a third of all
+    # quotes is not one task's buffer.
+    med = exact_percentiles(cleaned, ["coin_id", "ingestion_date"], "price_usd", [0.5],
+                            ["median_price"]).drop("n")
     return (cleaned.join(med, ["coin_id", "ingestion_date"])
             .where((F.col("median_price") > 0)
                    & (F.abs(F.col("price_usd") / F.col("median_price") - 1) > threshold))

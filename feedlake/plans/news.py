@@ -182,11 +182,13 @@ def news_category_country_matrix(spark: SparkSession, source_dir: str) -> DataFr
 def news_publish_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes from publication to fetch per source: article count and exact median
     and 95th percentile (linear interpolation)."""
+    from feedlake.operators.quantiles import exact_percentiles
+
     c = cleaned_articles(spark, source_dir, extra=["fetched_at"]).where(F.col("published_at").isNotNull())
     lag = (F.unix_micros("fetched_at") - F.unix_micros("published_at")) / 60_000_000.0
-    q = F.percentile(lag, [0.5, 0.95])
-    return c.groupBy("source").agg(F.count(F.lit(1)).alias("articles"), q.alias("_q")).select(
-        "source", "articles", F.col("_q")[0].alias("median_lag_min"), F.col("_q")[1].alias("p95_lag_min"))
+    q = exact_percentiles(c.select("source", lag.alias("lag")), ["source"], "lag", [0.5, 0.95],
+                          ["median_lag_min", "p95_lag_min"])
+    return q.select("source", F.col("n").alias("articles"), "median_lag_min", "p95_lag_min")
 
 
 # --- current articles --------------------------------------------------------------------

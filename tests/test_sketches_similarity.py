@@ -115,3 +115,32 @@ def test_approx_price_quantiles_rank_error(spark, tables):
         for q, v in ((0.5, r["p50"]), (0.95, r["p95"])):
             assert sum(p < v for p in ps) <= q * n + 0.01 * n
             assert sum(p <= v for p in ps) >= q * n - 0.01 * n
+
+
+def test_exact_percentiles_on_skewed_groups(spark):
+    import random
+
+    from feedlake.operators.quantiles import exact_percentiles
+
+    rng = random.Random(5)
+    # Made-up values: one group holds most rows, one group is null, one has a single row.
+    rows = [("hot", rng.uniform(-50, 500)) for _ in range(3000)] + [(None, float(i)) for i in range(7)]
+    rows += [("one", 4.0)] + [("ties", 1.0)] * 4 + [("ties", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: (r["n"], r["p50"], r["p95"]) for r in
+           exact_percentiles(df, ["g"], "v", [0.5, 0.95], ["p50", "p95"]).collect()}
+
+    def brute(vals, q):
+        vals = sorted(vals)
+        pos = q * (len(vals) - 1)
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        return vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g][0] == len(vals)
+        assert got[g][1] == pytest.approx(brute(vals, 0.5))
+        assert got[g][2] == pytest.approx(brute(vals, 0.95))
