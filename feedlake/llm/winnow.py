@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 GRAM = 4
 WINDOW = 8
 #: Low bits of a fingerprint value that hold the position, counted down from the top.
-POSITION_BITS = 26
+POSITION_BITS = 28
 _TOP = (1 << POSITION_BITS) - 1
 
 
@@ -30,18 +30,23 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     ``gram`` words is one run, so null and empty texts share the fingerprint of the
     empty text.
     """
-    def grams(hashes: Column) -> Column:
-        runs = F.sequence(F.lit(0), F.greatest(F.size(hashes) - gram, F.lit(0)))
-        return F.transform(runs, lambda i: F.shiftleft(
-            F.shiftrightunsigned(F.xxhash64(*[F.get(hashes, i + j) for j in range(gram)]), POSITION_BITS + 1), POSITION_BITS)
-            .bitwiseOR(F.lit(_TOP) - i % _TOP))
+    def grams(words: Column) -> Column:
+        whole = F.greatest(F.size(words) - gram + 1, F.lit(1))
+        return F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, gram)])
+                                   .bitwiseAND(F.lit(-1 - _TOP)).bitwiseOR(F.lit(_TOP) - i)), F.lit(1), whole)
+
+    def smallest(values: Column, reach: int) -> Column:
+        """Minimum of each ``reach`` neighbouring values, from minima over half as many."""
+        if reach == 1:
+            return values
+        half = (reach + 1) // 2
+        return _let(smallest(values, half), lambda m: F.transform(m, lambda x, i: F.least(x, F.get(m, i + reach - half))))
 
     def kept(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(values) - window + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(values, i, window))))
+        whole = F.greatest(F.size(values) - window + 1, F.lit(1))
+        return F.array_distinct(F.slice(smallest(values, window), F.lit(1), whole))
 
-    split = F.split(F.coalesce(text, F.lit("")), "[ \n]")
-    return _let(F.transform(split, lambda w: F.xxhash64(w)), lambda h: _let(grams(h), kept))
+    return _let(_let(F.split(F.coalesce(text, F.lit("")), "[ \n]"), grams), kept)
 
 
 def hashes(values: Column) -> Column:
@@ -52,7 +57,7 @@ def hashes(values: Column) -> Column:
 def printed(values: Column) -> Column:
     """A fingerprint as text: hash and word position of each kept run."""
     return F.array_join(F.transform(values, lambda v: F.concat(
-        F.lower(F.hex(F.shiftright(v, POSITION_BITS))), F.lit("@"),
+        F.lower(F.hex(F.shiftrightunsigned(v, POSITION_BITS))), F.lit("@"),
         (F.lit(_TOP) - v.bitwiseAND(F.lit(_TOP))).cast("string"))), " ")
 
 
