@@ -21,21 +21,21 @@ from feedlake.llm.shards import contiguous_cuts, piece_of
 #: Text bytes of a block; a block is held in memory by one task.
 BLOCK_BYTES = 4 << 20
 SENT = "part int, block int, keys binary, more binary"
-ANSWER = "block int, part int, answer binary"
+ANSWER = "block int, part int, answer binary, summary binary"
 
 
-def text_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """(``block``, ``doc_id``, ``text``) of all rows, and the number of blocks.
+def text_blocks(docs: DataFrame, doc_id: str, text: str, *more: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """(``block``, ``doc_id``, ``text``, and the columns in ``more``) of all rows, and the number of blocks.
 
     Blocks hold contiguous ranges of ids and about equal numbers of bytes. Null ids
     count as smaller than all others.
     """
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), *more)
     sizes = rows.select(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("key"),
                         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     cuts = contiguous_cuts(sizes, total // block_bytes + 1)
-    return rows.select(piece_of(F.col("doc_id"), cuts).alias("block"), "doc_id", "text"), len(cuts) + 1
+    return rows.select(piece_of(F.col("doc_id"), cuts).alias("block"), "*"), len(cuts) + 1
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -63,12 +63,14 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
 
-def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+             summary: Callable[[np.ndarray, np.ndarray, np.ndarray], bytes] | None = None) -> DataFrame:
     """Answers to all sent keys.
 
     ``answer`` gets the sorted keys of one range, the values sent with them, and where
     each run of equal keys begins; keys of lower blocks come first in a run. It returns
-    one value for each entry.
+    one value for each entry. ``summary`` may say something about the whole range; it gets
+    the same arrays, and one row of the range carries it.
     """
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
@@ -80,10 +82,11 @@ def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, n
         keys = keys[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         values = answer(keys, more[order], starts)
+        about = [summary(keys, more[order], starts) if summary else None] + [None] * (len(ends) - 1)
         out = np.empty_like(values)
         out[order] = values
-        return pa.table([rows["block"], rows["part"], pa.array([_planes(v) for v in np.split(out, ends[:-1])], pa.binary())],
-                        names=["block", "part", "answer"])
+        return pa.table([rows["block"], rows["part"], pa.array([_planes(v) for v in np.split(out, ends[:-1])], pa.binary()),
+                         pa.array(about, pa.binary())], names=["block", "part", "answer", "summary"])
 
     return sent.groupBy("part").applyInArrow(run, ANSWER)
 

@@ -43,7 +43,6 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 
     Only suffixes with ``length`` bytes left in their document count.
     """
-    edge = np.zeros(len(data) + 1, np.int8)
     stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     found = []
     for a in range(0, len(data) - length + 1, _STEP):
