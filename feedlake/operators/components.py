@@ -6,36 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64,
-                         checkpoint_every: int = 4) -> DataFrame:
+def _tied_to_smallest(links: DataFrame) -> DataFrame:
+    """Link the ``dst`` of every row to the smallest ``dst`` of its ``src``, or to ``src`` if smaller."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    return links.join(smallest, "src").select("src", "dst", F.least("src", "low").alias("low"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(``node``, ``root``) of every node on an edge; the root is the smallest node of its component.
+
+    ``edges`` has ``src`` and ``dst`` of any orderable type. Each round ties the larger
+    neighbours of every node, and then the node itself, to its smallest neighbour. Paths
+    halve from round to round, so a chain of any length takes a number of rounds that
+    grows with the logarithm of its length. Rounds end when the links no longer change.
+    Every round is checkpointed to shared storage.
+    """
+    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src > dst").distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        outer = _tied_to_smallest(both).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        tied = _tied_to_smallest(outer)
+        links = (tied.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                 .unionByName(tied.select("src", F.col("low").alias("dst"))).where("src > dst").distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
+            roots = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+            return roots.unionByName(links.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct())
+        before = now
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest label in its component.
 
-    ``nodes`` has ``node`` and ``label`` (any orderable value, usually the node's
-    own id or a smaller id it stands for); ``edges`` has ``src`` and ``dst``.
-    Labels spread along edges by repeated join-and-min until no label changes;
-    the number of rounds is the graph diameter. Lineage is cut with reliable
-    checkpoints so long runs survive lost executors.
+    ``nodes`` has ``node`` and ``label`` (any orderable value, usually the node's own id
+    or a smaller id it stands for); ``edges`` has ``src`` and ``dst``.
     """
-    # Edges are materialised once; every round reuses them instead of re-deriving them.
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    touched = both.select(F.col("src").alias("node")).distinct()
-    # Nodes without edges keep their label; only connected nodes take part in the rounds.
-    alone = nodes.join(touched, "node", "left_anti").select("node", "label")
-    labels = nodes.join(touched, "node", "left_semi").select("node", "label")
-    for i in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.unionByName(alone)
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+    placed = nodes.join(component_roots(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labels = placed.groupBy("root").agg(F.min("label").alias("label"))
+    return placed.select("node", "root").join(labels, "root").select("node", "label")
