@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.llm.exchange import answered, read_answers, run_lengths, send, text_blocks, SENT
 from feedlake.llm.tables import table
@@ -95,8 +96,8 @@ def _repeated(data, offsets, length, answers) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   whole_characters: bool = False) -> DataFrame:
-    """(``doc_id``, ``n_bytes``, ``removed``, ``kept``) of every row.
+                   whole_characters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(``doc_id``, ``n_bytes``, ``removed``, ``kept``) of every row, and its columns in ``carry``.
 
     Removed is each byte covered by a string of ``length`` bytes that also starts in a
     document with a smaller id, judged on the input. ``removed`` lists the maximal removed
@@ -107,7 +108,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     if length <= RUN:
         raise ValueError(f"length must be more than {RUN}")
-    blocks, parts = text_blocks(docs, doc_id, text)
+    blocks, parts = text_blocks(docs, doc_id, text, *carry)
 
     def leading(rows: pa.Table) -> pa.Table:
         block = rows["block"][0].as_py()
@@ -144,17 +145,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         change = np.zeros(len(data) + 1, np.int32)
         change[at[gone]] += 1
         change[at[gone] + length] -= 1
-        return _results(rows, data, offsets, np.cumsum(change)[:-1] > 0, whole_characters)
+        return _results(rows, data, offsets, np.cumsum(change)[:-1] > 0, whole_characters, carry)
 
     by_block = blocks.groupBy("block")
     one = answered(by_block.applyInArrow(leading, SENT), np.uint8, shared)
     two = answered(by_block.cogroup(one.groupBy("block")).applyInArrow(whole, SENT), np.uint8, earlier)
     both = one.withColumn("digit", F.lit(1)).unionByName(two.withColumn("digit", F.lit(2)))
+    kind = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return by_block.cogroup(both.groupBy("block")).applyInArrow(
-        cut, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+        cut, StructType([*StructType.fromDDL(kind).fields, *(docs.schema[c] for c in carry)]))
 
 
-def _results(rows: pa.Table, data: np.ndarray, offsets: np.ndarray, gone: np.ndarray, whole_characters: bool) -> pa.Table:
+def _results(rows: pa.Table, data: np.ndarray, offsets: np.ndarray, gone: np.ndarray,
+             whole_characters: bool, carry: tuple[str, ...]) -> pa.Table:
     spans, kept = [], []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         own = gone[a:b]
@@ -172,8 +175,8 @@ def _results(rows: pa.Table, data: np.ndarray, offsets: np.ndarray, gone: np.nda
         spans.append([{"start": s, "end": e} for s, e in edges.tolist()])
         kept.append(b"".join(data[a + s:a + e].tobytes() for s, e in zip(bounds[::2], bounds[1::2])))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return pa.table([rows["doc_id"], pa.array(np.diff(offsets), pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                    names=["doc_id", "n_bytes", "removed", "kept"])
+    return pa.table([rows["doc_id"], pa.array(np.diff(offsets), pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary()),
+                     *(rows[c] for c in carry)], names=["doc_id", "n_bytes", "removed", "kept", *carry])
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
