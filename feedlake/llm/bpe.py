@@ -158,7 +158,10 @@ class WordEncoder:
         return ids, names
 
 
-encoder = lru_cache(maxsize=2)(WordEncoder)
+@lru_cache(maxsize=2)
+def encoder(tokenizer_json: str) -> WordEncoder:
+    """The one encoder of a Python worker for a vocabulary."""
+    return WordEncoder(tokenizer_json)
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
