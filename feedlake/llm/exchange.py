@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.shards import contiguous_cuts, piece_of
+from feedlake.llm.shards import even_cuts, piece_of
 
 #: Text bytes of a block; a block is held in memory by one task.
 BLOCK_BYTES = 4 << 20
@@ -27,14 +27,13 @@ ANSWER = "block int, part int, answer binary, summary binary"
 def text_blocks(docs: DataFrame, doc_id: str, text: str, *more: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """(``block``, ``doc_id``, ``text``, and the columns in ``more``) of all rows, and the number of blocks.
 
-    Blocks hold contiguous ranges of ids and about equal numbers of bytes. Null ids
+    Blocks hold contiguous ranges of ids of at most ``block_bytes``, or one longer text. Null ids
     count as smaller than all others.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), *more)
     sizes = rows.select(F.coalesce("doc_id", F.lit(-2 ** 63)).alias("key"),
                         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    cuts = contiguous_cuts(sizes, total // block_bytes + 1)
+    cuts = even_cuts(sizes, block_bytes)
     return rows.select(piece_of(F.col("doc_id"), cuts).alias("block"), "*"), len(cuts) + 1
 
 

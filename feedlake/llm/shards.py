@@ -22,6 +22,8 @@ from feedlake.llm.tables import stored, table
 #: Key ranges summed at first, and within each range looked at more closely.
 BINS = 4096
 FINER_BINS = 256
+#: Ranges that one query divides.
+RANGES_AT_ONCE = 50
 #: Parts of each shard in which rows are numbered independently.
 NUMBERED_PARTS = 4096
 
@@ -65,8 +67,13 @@ def _unsettled(ranges: list[Range], shards: int) -> list[int]:
     return sorted(i for i in near if several[i])
 
 
-def _summed(groups: DataFrame, ranges: list[Range], bins: int) -> Iterator[Range]:
+def _summed(groups: DataFrame, ranges: list[Range], bins: int) -> list[Range]:
     """Sizes of equal parts of the key ranges, each as (first key, last key, size)."""
+    return [part for i in range(0, len(ranges), RANGES_AT_ONCE)
+            for part in _divided(groups, ranges[i:i + RANGES_AT_ONCE], bins)]
+
+
+def _divided(groups: DataFrame, ranges: list[Range], bins: int) -> Iterator[Range]:
     key, which, part = F.col("key"), F.lit(None).cast("int"), F.lit(None).cast("bigint")
     for i, (low, high, _) in enumerate(ranges):
         inside, span = key.between(low, high), high - low + 1
@@ -100,6 +107,27 @@ def contiguous_cuts(groups: DataFrame, shards: int) -> list[int]:
     return [ranges[c][0] for c in dict.fromkeys(cuts) if 0 < c < len(ranges)]
 
 
+def even_cuts(groups: DataFrame, most: int) -> list[int]:
+    """First key of every piece but the first, when pieces take whole keys up to a size of ``most``.
+
+    Only a single key that is larger makes a larger piece. The list grows with the number
+    of pieces, 8 bytes for each.
+    """
+    low, high, total = groups.agg(F.min("key"), F.max("key"), F.sum("size")).first()
+    if low is None:
+        return []
+    ranges = _summed(groups, [(low, high, 0)], max(BINS, 4 * total // most))
+    while large := [r for r in ranges if r[2] > most and r[0] < r[1]]:
+        ranges = [r for r in ranges if r[2] <= most or r[0] == r[1]] + _summed(groups, large, FINER_BINS)
+    cuts, held = [], 0
+    for first, _, size in sorted(ranges):
+        if held and held + size > most:
+            cuts.append(first)
+            held = 0
+        held += size
+    return cuts
+
+
 def piece_of(key: Column, cuts: list[int]) -> Column:
     """Number of the contiguous piece a key falls in; null counts as the smallest key."""
     bounds = np.array(cuts, np.int64)

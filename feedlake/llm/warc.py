@@ -1,6 +1,6 @@
 """Deterministic sharded WARC archives of web pages.
 
-Records are sorted by page id over shards of equal size, files are rolled by their
+Records are sorted by page id over shards of bounded size, files are rolled by their
 compressed size, and headers and digests are made anew. Tasks write under temporary
 names; the manifest then names the files of successful attempts, and only those get
 their final names. A retried or doubled task therefore never shows in the archive.
@@ -22,7 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.shards import contiguous_cuts, piece_of
+from feedlake.llm.shards import even_cuts, piece_of
 from feedlake.llm.tables import stored, table
 from feedlake.session import work_dir
 
@@ -112,8 +112,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, s
     pages = pages.select("page_id", "url", "html")
     sizes = pages.select(F.coalesce("page_id", F.lit(-2 ** 63)).alias("key"),
                          F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    cuts = contiguous_cuts(sizes, total // shard_bytes + 1)
+    cuts = even_cuts(sizes, shard_bytes)
     # A revisit's note sorts right before its page, so the pages are shuffled only once.
     notes = revisits(pages, least_bytes).selectExpr(
         "page_id", "string(null) AS url", "string(null) AS html", "digest", "refers_to", "0 AS kind")
