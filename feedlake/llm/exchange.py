@@ -47,6 +47,16 @@ def _from_planes(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
+def _answer(values: np.ndarray) -> bytes:
+    return len(values).to_bytes(4, "little") + np.packbits(values).tobytes() if values.dtype == bool else _planes(values)
+
+
+def _from_answer(data: bytes, dtype) -> np.ndarray:
+    if np.dtype(dtype) != bool:
+        return _from_planes(data, dtype)
+    return np.unpackbits(np.frombuffer(data, np.uint8, offset=4), count=int.from_bytes(data[:4], "little")).astype(bool)
+
+
 def send(block: int, keys: np.ndarray, more: np.ndarray, parts: int) -> pa.RecordBatch:
     """Rows for the key ranges from sorted distinct 64-bit ``keys`` with one value each."""
     bounds = np.searchsorted(keys, _bounds(parts))
@@ -84,7 +94,7 @@ def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, n
         about = [summary(keys, more[order], starts) if summary else None] + [None] * (len(ends) - 1)
         out = np.empty_like(values)
         out[order] = values
-        return pa.table([rows["block"], rows["part"], pa.array([_planes(v) for v in np.split(out, ends[:-1])], pa.binary()),
+        return pa.table([rows["block"], rows["part"], pa.array([_answer(v) for v in np.split(out, ends[:-1])], pa.binary()),
                          pa.array(about, pa.binary())], names=["block", "part", "answer", "summary"])
 
     return sent.groupBy("part").applyInArrow(run, ANSWER)
@@ -93,7 +103,7 @@ def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, n
 def read_answers(rows: pa.Table, dtype) -> np.ndarray:
     """Answers to the keys a block sent, in the order of its keys."""
     rows = rows.sort_by("part")
-    return np.concatenate([np.zeros(0, dtype), *(_from_planes(a.as_py(), dtype) for a in rows["answer"])])
+    return np.concatenate([np.zeros(0, dtype), *(_from_answer(a.as_py(), dtype) for a in rows["answer"])])
 
 
 def run_lengths(starts: np.ndarray, n: int) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Exact removal of long passages that an earlier document already has.
 
-Suffixes are ordered only through the first ``length`` bytes, by two passes over
-digits of falling significance. The leading digit of a suffix is the smallest hash
-among the 20-byte runs at its start: equal starts have equal digits, and neighbouring
-suffixes mostly share theirs, so few digits are sorted. Groups with a single document
-end there. The second digit is the whole start, and groups of equal digits are then
-exactly the repeated windows. Digits are sorted over ranges of their values by the
-packed exchange; the text itself is shuffled once.
+Suffixes are ordered only through the first ``length`` bytes, by passes over digits of
+falling significance. The leading digit of a suffix is the smallest hash among the
+20-byte runs at its start: equal starts have equal digits, and neighbouring suffixes
+mostly share theirs, so few digits are sorted. Groups with a single document end there.
+The second digit is a whole stretch of neighbours with one leading digit, which settles
+long copies at once. What is left is ordered by its complete start, and groups of equal
+starts are then exactly the repeated windows. Digits are sorted over ranges of their
+values by the packed exchange; the text itself is shuffled once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.llm.exchange import answered, read_answers, run_lengths, send, text_blocks, SENT
+from feedlake.llm.exchange import BLOCK_BYTES, SENT, answered, read_answers, run_lengths, send, text_blocks
 from feedlake.llm.tables import table
 from feedlake.llm.text import prefix_hash, span_hash, utf8
 
@@ -78,21 +79,62 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ranked[starts], order, starts
 
 
-def _repeated(data, offsets, length, answers) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the suffixes whose leading digit several documents have, and their whole digits."""
-    first, count, digits = _stretches(data, offsets, length)
-    distinct, _, _ = _groups(digits)
-    open_ = answers[np.searchsorted(distinct, digits)] > 0 if len(digits) else np.zeros(0, bool)
-    first, count = first[open_], count[open_]
-    before = np.cumsum(count) - count
-    at = np.repeat(first - before, count) + np.arange(count.sum())
-    keys = np.empty(len(at), np.uint64)
+def _span_keys(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of bytes from ``first`` (ascending) to ``stop``."""
+    keys = np.empty(len(first), np.uint64)
     for a in range(0, len(data), _STEP):
-        i, j = np.searchsorted(at, [a, a + _STEP])
+        i, j = np.searchsorted(first, [a, a + _STEP])
         if i < j:
-            own = at[i:j] - a
-            keys[i:j] = span_hash(prefix_hash(data[a:a + _STEP + length - 1]), own, own + length)
-    return at, keys
+            keys[i:j] = span_hash(prefix_hash(data[a:stop[i:j].max()]), first[i:j] - a, stop[i:j] - a)
+    return keys
+
+
+def _later(keys: np.ndarray, owner: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Which keys an earlier document has: in an earlier block, or with a lower owner in this one."""
+    _, order, starts = _groups(keys)
+    count = run_lengths(starts, len(keys))
+    out = np.zeros(len(keys), bool)
+    out[order] = np.repeat(earlier, count) | (owner[order] > np.repeat(owner[order][starts], count))
+    return out
+
+
+class _Block:
+    """Suffixes of one block of documents, narrowed down by the answers so far."""
+
+    def __init__(self, rows: pa.Table, length: int, digit_mask: int):
+        self.rows, self.data, self.offsets, self.rank = _ordered(rows)
+        self.length = length
+        self.first, self.count, digits = _stretches(self.data, self.offsets, length)
+        self.digits = digits & np.uint64(digit_mask)
+
+    def owner(self, at: np.ndarray) -> np.ndarray:
+        return self.rank[np.searchsorted(self.offsets, at, "right") - 1]
+
+    def keep_shared(self, shared: np.ndarray) -> None:
+        """Go on with the stretches whose leading digit several documents have."""
+        distinct, _, _ = _groups(self.digits)
+        open_ = shared[np.searchsorted(distinct, self.digits)] if len(distinct) else np.zeros(0, bool)
+        self.first, self.count = self.first[open_], self.count[open_]
+        self.stretch_keys = _span_keys(self.data, self.first, self.first + self.count + self.length - 1)
+
+    def part_copied(self, earlier: np.ndarray) -> None:
+        """Part the stretches that an earlier document has as a whole from single suffixes of the rest."""
+        copied = _later(self.stretch_keys, self.owner(self.first), earlier)
+        self.copied = _positions(self.first[copied], self.count[copied])
+        self.single = _positions(self.first[~copied], self.count[~copied])
+        self.single_keys = _span_keys(self.data, self.single, self.single + self.length)
+
+    def covered(self, earlier: np.ndarray) -> np.ndarray:
+        """Which bytes lie in a repeated suffix start."""
+        change = np.zeros(len(self.data) + 1, np.int32)
+        for at in (self.copied, self.single[_later(self.single_keys, self.owner(self.single), earlier)]):
+            change[at] += 1
+            change[at + self.length] -= 1
+        return np.cumsum(change)[:-1] > 0
+
+
+def _positions(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -110,49 +152,54 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         raise ValueError(f"length must be more than {RUN}")
     blocks, parts = text_blocks(docs, doc_id, text, *carry)
 
+    # The leading digit only narrows the search, so a few bits more than tell all suffixes apart are enough.
+    bits = min(64, (parts * BLOCK_BYTES).bit_length() + 8)
+    mask = (1 << 64) - (1 << (64 - bits))
+
     def leading(rows: pa.Table) -> pa.Table:
-        block = rows["block"][0].as_py()
-        _, data, offsets, rank = _ordered(rows)
-        first, _, digits = _stretches(data, offsets, length)
-        keys, order, starts = _groups(digits)
-        owner = rank[np.searchsorted(offsets, first, "right") - 1][order]
-        ends = starts + run_lengths(starts, len(digits)) - 1
-        return pa.Table.from_batches([send(block, keys, (owner[starts] != owner[ends]).astype(np.uint8), parts)])
+        block = _Block(rows, length, mask)
+        keys, order, starts = _groups(block.digits)
+        owner = block.owner(block.first)[order]
+        ends = starts + run_lengths(starts, len(owner)) - 1
+        return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, (owner[starts] != owner[ends]).astype(np.uint8), parts)])
 
     def shared(keys, more, starts):
         count = run_lengths(starts, len(keys))
-        return np.repeat((count > 1) | (np.maximum.reduceat(more, starts) > 0), count).astype(np.uint8)
-
-    def whole(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        _, data, offsets, _ = _ordered(rows)
-        keys = _groups(_repeated(data, offsets, length, read_answers(answers, np.uint8))[1])[0]
-        return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, np.zeros(len(keys), np.uint8), parts)])
+        return np.repeat((count > 1) | (np.maximum.reduceat(more, starts) > 0), count)
 
     def earlier(keys, _, starts):
-        out = np.ones(len(keys), np.uint8)
-        out[starts] = 0
+        out = np.ones(len(keys), bool)
+        out[starts] = False
         return out
 
+    def narrowed(rows: pa.Table, answers: pa.Table, digits: int) -> _Block:
+        block = _Block(rows, length, mask)
+        for digit, step in list(enumerate((block.keep_shared, block.part_copied), 1))[:digits]:
+            step(read_answers(answers.filter(pc.equal(answers["digit"], digit)), bool))
+        return block
+
+    def second(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return sent_keys(rows, narrowed(rows, answers, 1).stretch_keys)
+
+    def third(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return sent_keys(rows, narrowed(rows, answers, 2).single_keys)
+
+    def sent_keys(rows: pa.Table, keys: np.ndarray) -> pa.Table:
+        keys = _groups(keys)[0]
+        return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, np.zeros(len(keys), np.uint8), parts)])
+
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, data, offsets, rank = _ordered(rows)
-        first, second = (read_answers(answers.filter(pc.equal(answers["digit"], d)), np.uint8) for d in (1, 2))
-        at, keys = _repeated(data, offsets, length, first)
-        _, order, starts = _groups(keys)
-        count = run_lengths(starts, len(keys))
-        owner = rank[np.searchsorted(offsets, at, "right") - 1]
-        gone = np.zeros(len(at), bool)
-        gone[order] = (np.repeat(second, count) > 0) | (owner[order] > np.repeat(owner[order][starts], count))
-        change = np.zeros(len(data) + 1, np.int32)
-        change[at[gone]] += 1
-        change[at[gone] + length] -= 1
-        return _results(rows, data, offsets, np.cumsum(change)[:-1] > 0, whole_characters, carry)
+        block = narrowed(rows, answers, 2)
+        gone = block.covered(read_answers(answers.filter(pc.equal(answers["digit"], 3)), bool))
+        return _results(block.rows, block.data, block.offsets, gone, whole_characters, carry)
 
     by_block = blocks.groupBy("block")
-    one = answered(by_block.applyInArrow(leading, SENT), np.uint8, shared)
-    two = answered(by_block.cogroup(one.groupBy("block")).applyInArrow(whole, SENT), np.uint8, earlier)
-    both = one.withColumn("digit", F.lit(1)).unionByName(two.withColumn("digit", F.lit(2)))
+    answers = answered(by_block.applyInArrow(leading, SENT), np.uint8, shared).withColumn("digit", F.lit(1))
+    for digit, ask in ((2, second), (3, third)):
+        asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, SENT)
+        answers = answers.unionByName(answered(asked, np.uint8, earlier).withColumn("digit", F.lit(digit)))
     kind = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return by_block.cogroup(both.groupBy("block")).applyInArrow(
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         cut, StructType([*StructType.fromDDL(kind).fields, *(docs.schema[c] for c in carry)]))
 
 
