@@ -117,7 +117,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, s
     notes = revisits(pages, least_bytes).selectExpr(
         "page_id", "string(null) AS url", "string(null) AS html", "digest", "refers_to", "0 AS kind")
     rows = pages.selectExpr("*", "string(null) AS digest", "bigint(null) AS refers_to", "1 AS kind").unionByName(notes)
-    dealt = (rows.withColumn("shard", piece_of(F.col("page_id"), cuts)).repartition(len(cuts) + 1, "shard")
+    dealt = (rows.withColumn("shard", piece_of(F.col("page_id"), cuts)).repartitionByRange(len(cuts) + 1, "shard")
              .sortWithinPartitions("shard", "page_id", "kind", "url", "html"))
 
     def write(batches):
