@@ -205,7 +205,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     sample = (docs.where("trained").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
               .where(F.pmod("draw", F.lit(1 << 30)) < int(rate * (1 << 30))).limit(2 * SAMPLE_TEXTS).collect())
     sample.sort(key=lambda r: (r["draw"], r["text"] or ""))
-    chain = sample_chain([r["text"] or "" for r in sample])
+    chain = sample_chain([r["text"] or "" for r in sample] or [""])
     for _ in range(CORPUS_ROUNDS):
         chain = corpus_round(learn, chain)
 
