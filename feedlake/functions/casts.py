@@ -15,12 +15,14 @@ WALL_CLOCK_MINUTES = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 
 def to_float(c: Column) -> Column:
     """Narrow to single precision (float32), as the cleaned tables store measures."""
-    return c.cast("float")
+    return c.try_cast("float")
 
 
 def truncate_to_long(c: Column) -> Column:
-    """Truncate toward zero to a 64-bit integer; out-of-range or malformed gives null."""
-    return c.try_cast("long")
+    """Truncate toward zero to a 64-bit integer; out-of-range or malformed gives null.
+
+    Text may have a fraction."""
+    return F.coalesce(c.try_cast("long"), c.try_cast("decimal(38,18)").try_cast("long"))
 
 
 def round_half_up(c: Column, scale: int) -> Column:
@@ -28,9 +30,17 @@ def round_half_up(c: Column, scale: int) -> Column:
     return F.round(c, scale)
 
 
+#: ISO-8601 date and time, with or without seconds and zone.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+
+
 def parse_instant(c: Column) -> Column:
-    """Read ISO-8601 text (``2026-03-01T10:00:00.000Z``) as a timestamp; bad text gives null."""
-    return c.try_cast("timestamp")
+    """Read ISO-8601 text (``2026-03-01T10:00:00.000Z``) as a timestamp.
+
+    Text without a zone is in UTC. Anything but a full date and time gives null."""
+    return F.when(c.rlike(ISO_INSTANT + _ZONE), c.try_cast("timestamp")).when(
+        c.rlike(ISO_INSTANT + "$"), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_utc_pattern(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -6,11 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of payload"
+
+
+def whole_json(payload: Column) -> Column:
+    """The payload as a variant if the whole text is one complete JSON value, else null.
+
+    The parser stops after the first value, so the text is read again as the first
+    element of an array whose second element has to follow right after it. An object
+    that repeats a key is ambiguous and counts as malformed.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    parts = F.try_variant_get(framed, "$", "array<variant>")
+    ends = (F.size(parts) == 2) & (F.try_variant_get(framed, "$[1]", "string") == _END)
+    return F.when(ends, F.try_parse_json(payload))
+
+
 def json_kind(payload: Column) -> Column:
     """The kind of a JSON text: ``empty``, ``malformed``, ``null``, ``object``,
     ``array`` or ``scalar``. White space around the value is allowed; the whole text
     has to be one complete JSON value."""
-    parsed = F.try_parse_json(payload)
+    parsed = whole_json(payload)
     schema = F.schema_of_variant(parsed)
     return (
         F.when(payload.isNull() | (F.trim(payload) == ""), "empty")

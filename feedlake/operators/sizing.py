@@ -1,37 +1,16 @@
-"""Size checks that guard broadcast joins."""
+"""Spreading rows evenly over tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Largest row count a side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is checked with a bounded scan (``limit(max_rows + 1)``), so a side
-    that has grown is joined by shuffle instead of being shipped to every task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def spread_for_fanout(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores before a
-    step that multiplies its rows (exploding arrays).
+    """Deal rows out evenly before a step that multiplies them (exploding arrays).
 
-    A small table often arrives as a single file split, and a 168-fold explode of it
-    would then run in one task. Inputs that already have enough partitions are
-    returned unchanged, so large scans are never shuffled.
+    The compact rows are moved, which is far cheaper than moving what they expand to.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def balanced_for_write(df: DataFrame, *cols: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.geo import EARTH_RADIUS_KM, haversine_km
-from feedlake.operators.sizing import broadcast_if_small
 
 def _unit_vector(lat: str, lon: str):
     la, lo = F.radians(F.col(lat)), F.radians(F.col(lon))
@@ -46,7 +45,7 @@ def nearest_neighbour(points: DataFrame, candidates: DataFrame, point_id: str,
     while True:
         last = side >= 2.0
         ccells = _cells(cxyz, side)
-        index = broadcast_if_small(cands.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(ccells)]))
+        index = cands.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(ccells)])
         pcells = _cells(pxyz, side)
         # The 27 cells around the point: three small explodes keep the generated code compact.
         probe = pending

@@ -15,17 +15,21 @@ log = logging.getLogger("feedlake")
 
 
 def write_snapshot(spark: SparkSession, cleaned: DataFrame, target: str, schema: T.StructType,
-                   dataset: str, days: Sequence[str] | None = None,
+                   dataset: str, source: DataFrame,
                    report_by: Sequence[str] = ()) -> DataFrame:
     """Write ``cleaned`` as day partitions of ``target``, log the kept-row report
-    and return the snapshot read back."""
+    and return the snapshot read back.
+
+    Every day of ``source`` is replaced, also one of which no row is kept, and the
+    report counts these days only."""
+    days = sorted(r[0] for r in source.select("ingestion_date").distinct().collect() if r[0])
     report = write_days(cleaned.select(*schema.fieldNames()), target, days, name=dataset)
     log.info("%s: %d rows kept over %d days", dataset, report["rows"], len(report["days"]))
     out = read_days(spark, target, schema)
     if report_by:
         # Kept rows per group and in total (the rollup's all-null row), stored beside
         # the snapshot rather than collected, since the groups grow with the data.
-        (out.rollup(*report_by).agg(F.count(F.lit(1)).alias("rows"))
+        (out.where(F.col("ingestion_date").isin(days)).rollup(*report_by).agg(F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{target.rstrip('/')}/_report"))
     return out
 

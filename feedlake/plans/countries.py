@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedlake.functions import first_element
 from feedlake.functions.arrays import strip_space
 from feedlake.operators.history import merge_versions
-from feedlake.operators.sizing import broadcast_if_small
 from feedlake.operators.rules import lower_bound, required
 from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_COUNTRIES
@@ -58,7 +57,7 @@ def clean_countries_job(spark: SparkSession, source_dir: str, at: datetime | Non
     ingestion day (replacing only those days); returns the snapshot read back."""
     cleaned = cleaned_countries(spark, source_dir, at)
     target = target or work_dir(spark, "countries")
-    return write_snapshot(spark, cleaned, target, CLEAN_COUNTRIES, "countries")
+    return write_snapshot(spark, cleaned, target, CLEAN_COUNTRIES, "countries", read_raw(spark, source_dir, "country_records"))
 
 
 def daily_countries(cleaned_with_fetch: DataFrame) -> DataFrame:
@@ -100,8 +99,6 @@ def country_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
              .select("ingestion_date", F.lag("ingestion_date").over(w).alias("prev_date"))
              .where(F.col("prev_date").isNotNull()))
     compared = [*ATTRIBUTES, "population", "area"]
-    # One row per day present: tiny, but still shipped only behind a size check.
-    pairs = broadcast_if_small(pairs)
     cur = d.join(pairs, "ingestion_date")
     prev = d.select("country_name", F.col("ingestion_date").alias("prev_date"),
                     *[F.col(c).alias(f"p_{c}") for c in compared])

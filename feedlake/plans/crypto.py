@@ -75,7 +75,7 @@ def clean_crypto_job(spark: SparkSession, source_dir: str, at: datetime | None =
     day (replacing only those days); returns the snapshot read back."""
     cleaned = cleaned_quotes(spark, source_dir, at)
     target = target or work_dir(spark, "crypto")
-    return write_snapshot(spark, cleaned, target, CLEAN_CRYPTO, "crypto")
+    return write_snapshot(spark, cleaned, target, CLEAN_CRYPTO, "crypto", read_raw(spark, source_dir, "coin_quotes"))
 
 
 # --- daily bars and returns --------------------------------------------------------

@@ -98,7 +98,7 @@ def clean_news_job(spark: SparkSession, source_dir: str, at: datetime | None = N
     day (replacing only those days); returns the snapshot read back."""
     cleaned = cleaned_articles(spark, source_dir, at)
     target = target or work_dir(spark, "news")
-    return write_snapshot(spark, cleaned, target, CLEAN_NEWS, "news")
+    return write_snapshot(spark, cleaned, target, CLEAN_NEWS, "news", _envelopes(spark, source_dir))
 
 
 def dropped_articles(envelopes: DataFrame) -> DataFrame:
@@ -111,8 +111,9 @@ def news_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every dropped article, with its reason, to a quarantine table
     partitioned by day and return it."""
     target = work_dir(spark, "news_quarantine")
-    write_days(dropped_articles(_envelopes(spark, source_dir)), target, name="news_quarantine")
-    return spark.read.parquet(target).select(
+    dropped = dropped_articles(_envelopes(spark, source_dir))
+    write_days(dropped, target, name="news_quarantine")
+    return spark.read.schema(dropped.schema).parquet(target).select(
         "response_id", "position", "article_id",
         F.date_format(F.col("ingestion_date").cast("date"), "yyyy-MM-dd").alias("ingestion_date"), "reason")
 
@@ -153,16 +154,15 @@ def news_keyword_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def news_keyword_trending(spark: SparkSession, source_dir: str, factor: float = 3.0,
-                          min_articles: int = 10, days: int = 7) -> DataFrame:
+                          min_articles: int = 10, days: int = 7, start: str = "2026-03-08") -> DataFrame:
     """Keywords whose daily article count reaches ``factor`` times their average over
     the previous ``days`` calendar days (absent days count as zero), from the
-    first day that has a full look-back."""
+    day ``start`` on."""
     daily = keyword_daily(spark, source_dir)
-    first_day = _envelopes(spark, source_dir).agg(F.min("ingestion_date")).first()[0]
     day_no = F.unix_date(F.to_date("ingestion_date"))
     w = Window.partitionBy("keyword").orderBy(day_no).rangeBetween(-days, -1)
     baseline = F.coalesce(F.sum("articles").over(w), F.lit(0)) / float(days)
-    since = F.date_add(F.to_date(F.lit(first_day)), days)
+    since = F.to_date(F.lit(start))
     return (daily.withColumn("baseline", baseline.cast("double"))
             .where((F.to_date("ingestion_date") >= since) & (F.col("articles") >= min_articles)
                    & (F.col("articles") >= factor * F.col("baseline")))
@@ -217,37 +217,14 @@ def news_latest_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- regions -----------------------------------------------------------------------------
 
-#: Largest country lookup applied inside rows; larger ones fall back to a join.
-MAX_LOOKUP_ENTRIES = 100_000
-
 
 def news_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept articles per day and world region, matching their country names to the
     country snapshots (trimmed, case-insensitive); articles without a matching
-    name count under ``unknown``.
-
-    The name-to-region lookup has one entry per country name, so it is applied
-    inside each article row as a map (after a size check): the articles are never
-    shuffled, only the final (day, region) counts are.
-    """
+    name count under ``unknown``."""
     from feedlake.plans.countries import country_regions
 
     regions = country_regions(spark, source_dir)
-    entries = regions.limit(MAX_LOOKUP_ENTRIES + 1).collect()
-    if len(entries) > MAX_LOOKUP_ENTRIES:
-        return _news_by_region_join(spark, source_dir, regions)
-    lookup = F.create_map(*[F.lit(x) for e in entries for x in (e["name_key"], e["region"])])
-    arts = articles(_envelopes(spark, source_dir)).where(keep_article())
-    matched = F.array_distinct(F.filter(
-        F.transform(normalised_elements(F.col("country")), lambda n: F.try_element_at(lookup, n)),
-        lambda r: r.isNotNull()))
-    region = F.explode(F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit("unknown"))))
-    return (arts.select("ingestion_date", region.alias("region"))
-            .groupBy("ingestion_date", "region").agg(F.count(F.lit(1)).alias("articles")))
-
-
-def _news_by_region_join(spark: SparkSession, source_dir: str, regions: DataFrame) -> DataFrame:
-    """The same counts with the lookup joined, for lookups too large to inline."""
     env = _envelopes(spark, source_dir)
     # Rows sharing a response_id are copies: count each page once, weighted by copies.
     pages = env.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies"),

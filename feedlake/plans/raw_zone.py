@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import json_kind, payload_status, utc_date, utc_hours_since_day_start
-from feedlake.functions.json import integral_field, number_field, text_field
+from feedlake.functions.json import integral_field, number_field, text_field, whole_json
 from feedlake.plans.common import log
 from feedlake.operators.reshape import union_all
 from feedlake.session import work_dir
@@ -96,7 +96,7 @@ def scan_json_object(spark: SparkSession, source_dir: str) -> DataFrame:
         text_field("v", "$.status").alias("status"),
         integral_field("v", "$.totalResults").alias("total_results"),
         text_field("v", "$.nextPage").alias("next_page"),
-        F.coalesce(F.size(results), F.lit(0)).cast("int").alias("n_results"))
+        F.when(results.isNull(), 0).otherwise(F.size(results)).cast("int").alias("n_results"))
 
 
 def scan_json_array(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fields in complete JSON payloads that the declared feed schemas do not know:
     per source, day and field, the number of payloads containing it."""
     o = _objects(spark, source_dir).select(
-        "source", "ingestion_date", "object_key", F.try_parse_json("payload").alias("v"))
+        "source", "ingestion_date", "object_key", whole_json(F.col("payload")).alias("v"))
     o = o.where(F.col("v").isNotNull())
     elems = F.try_variant_get("v", "$", "array<variant>")
     element_keys = F.flatten(F.transform(elems, lambda e: F.coalesce(

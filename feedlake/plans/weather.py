@@ -111,9 +111,10 @@ def clean_weather_job(spark: SparkSession, source_dir: str, at: datetime | None
     snapshot partition per ingestion day (replacing only those days). Logs kept
     rows per city and in total; returns the snapshot read back."""
     at = run_clock(spark, at)
-    cleaned = clean_weather(_docs(spark, source_dir), at)
+    raw = _docs(spark, source_dir)
+    cleaned = clean_weather(raw, at)
     target = target or work_dir(spark, "weather")
-    return write_snapshot(spark, cleaned, target, CLEAN_WEATHER, "weather", report_by=["city"])
+    return write_snapshot(spark, cleaned, target, CLEAN_WEATHER, "weather", raw, report_by=["city"])
 
 
 def cleaned_hours(spark: SparkSession, source_dir: str, at: datetime | None = None) -> DataFrame:
@@ -247,8 +248,9 @@ def weather_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every rejected hourly row, with its reason, to a quarantine table
     partitioned by day and return it."""
     target = work_dir(spark, "weather_quarantine")
-    write_days(rejected_hours(_docs(spark, source_dir)), target, name="weather_quarantine")
-    return spark.read.parquet(target).select(
+    rejected = rejected_hours(_docs(spark, source_dir))
+    write_days(rejected, target, name="weather_quarantine")
+    return spark.read.schema(rejected.schema).parquet(target).select(
         "fetch_id", "city", F.col("ingestion_date").cast("string").alias("ingestion_date"),
         "position", "reason")
 
@@ -280,9 +282,7 @@ def doc_location_match(spark: SparkSession, source_dir: str, max_km: float = 25.
     locs = read_raw(spark, source_dir, "locations").select(
         "city", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    from feedlake.operators.sizing import broadcast_if_small
-
-    return (_distinct_docs(spark, source_dir).join(broadcast_if_small(locs), "city", "left")
+    return (_distinct_docs(spark, source_dir).join(locs, "city", "left")
             .select("fetch_id", "city", d.alias("distance_km"), (d > max_km).alias("far")))
 
 
@@ -345,9 +345,7 @@ def weather_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean current-forecast temperature per world region and forecast date, with the
     cities and hours behind it; cities without a matching country go to
     ``unknown``."""
-    from feedlake.operators.sizing import broadcast_if_small
-
-    regions = broadcast_if_small(location_regions(spark, source_dir))
+    regions = location_regions(spark, source_dir)
     cur = _current(spark, source_dir).join(regions, "city", "left")
     region = F.coalesce(F.col("region"), F.lit("unknown"))
     return (cur.groupBy(region.alias("region"), F.to_date("forecast_hour").alias("forecast_date"))

@@ -1,15 +1,13 @@
 """The raw zone: landed payloads stored by day, source and entity.
 
 Payloads are kept byte for byte in Parquet (one row per object, text unchanged),
-partitioned ``ingestion_date/source/entity``. Landing a batch replaces every day it
-contains: partitions of those days that the batch no longer has are emptied, and
-other days are left alone.
+one partition per ingestion day with rows sorted by source and entity, so scans of one
+entity skip most of a day. Landing a batch replaces every day it contains as a whole,
+and other days are left alone. Source and entity may hold any characters.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,48 +24,19 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("entity", T.StringType()),
 ])
-_PARTS = ["ingestion_date", "source", "entity"]
-
-
-def _leaves(spark: SparkSession, root: str) -> set[tuple[str, str, str]]:
-    try:
-        files = spark.read.schema(LANDED_SCHEMA).parquet(root).inputFiles()
-    except Exception:  # an empty or absent zone has no leaves yet
-        return set()
-    out = set()
-    for f in files:
-        values = {}
-        for seg in f.split("/"):
-            if "=" in seg:
-                k, v = seg.split("=", 1)
-                values[k] = unquote(v)
-        if all(p in values for p in _PARTS):
-            out.add(tuple(values[p] for p in _PARTS))
-    return out
 
 
 def land_raw(objects: DataFrame, root: str) -> dict:
     """Write ``objects`` (with ``source``, ``entity``, ``ingestion_date``,
     ``object_key``, ``payload`` ...) into the raw zone at ``root``, replacing the days
     they cover. Returns ``{"objects": n, "days": [...]}``."""
-    spark = objects.sparkSession
     obs = Observation("land_raw")
     cols = [f.name for f in LANDED_SCHEMA.fields]
-    batch = balanced_for_write(objects.select(*cols), *_PARTS).observe(
-        obs, F.count(F.lit(1)).alias("objects"),
-        F.collect_set(F.struct(*[F.col(p) for p in _PARTS])).alias("leaves"))
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*_PARTS).parquet(root))
-    metrics = obs.get
-    written = {tuple(r) for r in metrics.get("leaves") or []}
-    days = {leaf[0] for leaf in written}
-    stale = {leaf for leaf in _leaves(spark, root) if leaf[0] in days} - written
-    body = T.StructType([f for f in LANDED_SCHEMA.fields if f.name not in _PARTS])
-    for day, source, entity in sorted(stale):
-        # Spark's overwrite of the leaf replaces its old objects with none.
-        path = f"{root}/ingestion_date={day}/source={source}/entity={entity}"
-        spark.createDataFrame([], body).write.mode("overwrite").parquet(path)
-    return {"objects": metrics.get("objects", 0), "days": sorted(days)}
+    batch = balanced_for_write(objects.select(*cols), "ingestion_date").observe(
+        obs, F.count(F.lit(1)).alias("objects"), F.collect_set("ingestion_date").alias("days"))
+    (batch.sortWithinPartitions("ingestion_date", "source", "entity").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(root))
+    return {"objects": obs.get.get("objects", 0), "days": sorted(obs.get.get("days") or [])}
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:

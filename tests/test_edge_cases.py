@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from conftest import AT
+from table_checks import AT
 from feedlake.plans import countries, crypto, news, weather
 from feedlake.schemas import COIN_QUOTES, COUNTRY_RECORDS, FORECAST_DOCS, NEWS_RESPONSES
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from feedlake.sources.fetch import fetch_payloads, weather_requests
 from feedlake.sources.tables import read_raw
 

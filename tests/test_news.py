@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import AT, AT_SQL, assert_same_rows, data_dir, duck
+from table_checks import AT, AT_SQL, assert_same_rows, data_dir, duck
 from feedlake.plans import news, news_sql
 
 SETS = ["sf0.01", "odd"]

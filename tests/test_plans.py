@@ -3,7 +3,7 @@ column pruning reach the scans, and day reads prune partitions."""
 
 import pytest
 
-from conftest import AT, data_dir
+from table_checks import AT, data_dir
 from feedlake.plans import countries, crypto, news, weather
 from feedlake.sources.tables import read_raw
 

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from feedlake.plans import raw_sql, raw_zone
 
 SETS = ["sf0.01", "odd"]
@@ -134,3 +134,14 @@ def test_schema_drift_brute_force(spark, tables):
         for k in keys - set(raw_zone.KNOWN_FIELDS[source]):
             want[(source, day, k)] = want.get((source, day, k), 0) + 1
     assert got == want
+
+
+@pytest.mark.parametrize("text,kind", [
+    ('{"a":1}', "object"), (' [1] ', "array"), ("null", "null"), ("3", "scalar"), ("", "empty"),
+    ('{"a":1} junk', "malformed"), ('{"a":1}{"b":2}', "malformed"), ('{"a":1}]', "malformed"),
+    ('{"a":1}, 2', "malformed"), ('{"a":1', "malformed"), ('{"a":1,"a":2}', "malformed")])
+def test_json_kind_reads_the_whole_text(spark, text, kind):
+    from feedlake.functions.json import json_kind
+    from pyspark.sql import functions as F
+
+    assert spark.createDataFrame([(text,)], "t string").select(json_kind(F.col("t"))).first()[0] == kind

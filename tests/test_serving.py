@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import AT, AT_SQL, assert_same_rows, data_dir
+from table_checks import AT, AT_SQL, assert_same_rows, data_dir
 from feedlake.plans import serving, serving_sql
 from feedlake.session import work_dir
 from feedlake.sources.serving import TableSink, conform

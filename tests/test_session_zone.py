@@ -3,7 +3,7 @@ pass through it, even across its daylight-saving changes."""
 
 import pytest
 
-from conftest import AT_SQL, assert_same_rows, data_dir
+from table_checks import AT_SQL, assert_same_rows, data_dir
 from feedlake.plans import crypto, crypto_sql, weather, weather_sql
 
 

@@ -5,7 +5,7 @@ import itertools
 
 import pytest
 
-from conftest import AT_SQL, data_dir, duck
+from table_checks import AT_SQL, data_dir, duck
 from feedlake.operators.components import connected_components
 from feedlake.operators.sketches import heavy_hitters
 from feedlake.plans import crypto, crypto_sql, news, news_sql
@@ -144,3 +144,11 @@ def test_exact_percentiles_on_skewed_groups(spark):
         assert got[g][0] == len(vals)
         assert got[g][1] == pytest.approx(brute(vals, 0.5))
         assert got[g][2] == pytest.approx(brute(vals, 0.95))
+
+
+def test_components_join_a_long_chain_and_a_star(spark):
+    from feedlake.operators.components import component_roots
+
+    edges = [(i, i + 1) for i in range(200)] + [(1000 + i, 999) for i in range(30)]
+    roots = component_roots(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {(r["node"], r["root"]) for r in roots} == {(i, 0) for i in range(201)} | {(i, 999) for i in range(999, 1030)}

@@ -4,7 +4,7 @@ byte-for-byte landing, on small frames built here."""
 from pyspark.sql import functions as F
 
 from feedlake.session import work_dir
-from feedlake.sources.landing import land_raw, read_landed
+from feedlake.sources.landing import LANDED_SCHEMA, land_raw, read_landed
 from feedlake.sources.snapshots import read_days, read_history, write_days
 
 SCHEMA = "k string, v double, ingestion_date string"
@@ -71,3 +71,14 @@ def test_land_raw_keeps_payloads_and_replaces_days(spark):
     land_raw(_objects(spark, rows[2:3]), root)
     keys = sorted(r[0] for r in read_landed(spark, root).select("object_key").collect())
     assert keys == [rows[2][0], rows[3][0]]
+
+
+def test_land_raw_keeps_entities_with_special_characters(spark, tmp_path):
+    """Made-up entity names that file systems and Spark escape in folder names."""
+    names = ["weather_L'Aquila", "weather_A:B", "weather_50%", "weather_a=b", "weather_Rome"]
+    rows = [(f"raw-data/Weathers/{n}/2026-04-01/part-0.json", 2, None, "application/json", "{}", "2026-04-01", "Weathers", n)
+            for n in names]
+    root = str(tmp_path)
+    for _ in range(2):
+        land_raw(spark.createDataFrame(rows, LANDED_SCHEMA), root)
+        assert sorted(r["entity"] for r in read_landed(spark, root).collect()) == sorted(names)

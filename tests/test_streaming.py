@@ -3,7 +3,7 @@ the checkpoint after each, and the final tables must equal the batch results."""
 
 from pyspark.sql import functions as F
 
-from conftest import AT, data_dir
+from table_checks import AT, data_dir
 from feedlake.plans import crypto, news, weather
 from feedlake.schemas import CLEAN_NEWS
 from feedlake.session import work_dir
