@@ -22,7 +22,7 @@ from feedlake.llm.text import slices, utf8
 BITS = 14
 LENGTHS = (1, 2, 3, 4)
 #: Bound on the labelled texts the classifier is fitted on, for each language.
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 300
 LANDMARKS = 256
 RIDGE = 1e-2
 #: Slope of the score between the best language and the next.
@@ -53,13 +53,13 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def fit(marks: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE
         ) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(languages, weights, biases) from presence rows and their languages.
+    """(languages, weights, biases) from presence rows, which are overwritten, and their languages.
 
     ``unit(presence) @ weights + biases`` is what kernel ridge regression on the Nystrom
     features gives for each language against the rest.
     """
     languages = sorted(set(labels))
-    unit = marks / np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1))
+    unit = np.divide(marks, np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1)), out=marks)  # the largest array here; no copy
     chosen = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     good = values > 1e-6 * values.max()
