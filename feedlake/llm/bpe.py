@@ -31,7 +31,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Stands for the end of a word in automaton keys, where other characters are single bytes.
 END = "Ā"
 #: Runs and words a Python worker remembers before it starts afresh; the results do not depend on it.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
