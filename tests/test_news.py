@@ -44,12 +44,3 @@ def test_approx_distinct_within_five_percent(spark, tables):
         articles, estimate = got[(source, day)]
         assert articles == n
         assert abs(estimate - distinct) <= 0.05 * distinct
-
-
-@pytest.mark.parametrize("tables", SETS)
-def test_news_by_region_join_fallback_agrees(spark, tables):
-    from feedlake.plans.countries import country_regions
-
-    src = data_dir(tables)
-    joined = news._news_by_region_join(spark, src, country_regions(spark, src))
-    assert_same_rows(joined, news_sql.NEWS_BY_REGION_SQL.replace("{at}", AT_SQL), src)

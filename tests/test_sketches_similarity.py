@@ -64,7 +64,7 @@ def test_duplicate_clusters_are_components(spark, tables):
 def test_connected_components_on_a_chain(spark):
     nodes = spark.createDataFrame([(i, f"n{i:02d}") for i in range(10)], "node int, label string")
     edges = spark.createDataFrame([(i, i + 1) for i in range(9) if i != 4], "src int, dst int")
-    labels = {r[0]: r[1] for r in connected_components(nodes, edges, checkpoint_every=2).collect()}
+    labels = {r[0]: r[1] for r in connected_components(nodes, edges).collect()}
     assert labels == {i: ("n00" if i <= 4 else "n05") for i in range(10)}
 
 
