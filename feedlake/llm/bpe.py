@@ -30,7 +30,7 @@ SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Stands for the end of a word in automaton keys, where other characters are single bytes.
 END = "Ā"
-#: Runs and words a Python worker remembers before it starts afresh; the results do not depend on it.
+#: Words, and pairs of tokens, a Python worker remembers before it starts afresh; the results do not depend on it.
 REMEMBERED = 250_000
 
 
@@ -147,6 +147,8 @@ class WordEncoder:
         split = [self.split(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = dict(self.fixed)
+        if len(self.fits) > REMEMBERED:
+            self.fits = {}
         new = set().union(*split).difference(self.known)
         if new:
             self.learn(list(new))

@@ -25,6 +25,8 @@ LENGTHS = (1, 2, 3, 4)
 SAMPLE_PER_LANGUAGE = 300
 LANDMARKS = 256
 RIDGE = 1e-2
+#: Texts whose n-grams are laid out at a time; each takes 64 KB, however short it is.
+ROWS = 256
 #: Slope of the score between the best language and the next.
 SLOPE = 4.0
 UNKNOWN = "und"
@@ -87,7 +89,7 @@ def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str,
 
     def pack(batches):
         for batch in batches:
-            for first, last in slices(utf8(batch.column(2))[1]):
+            for first, last in slices(utf8(batch.column(2))[1], rows=ROWS):
                 part = batch.slice(first, last - first)
                 bits = np.packbits(presence(*utf8(part.column(2))).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([b.tobytes() for b in bits])],
@@ -112,7 +114,7 @@ def predict_language(docs: DataFrame, model, text: str = "text") -> DataFrame:
     def run(batches):
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            for first, last in slices(utf8(column)[1], 1 << 18):
+            for first, last in slices(utf8(column)[1], 1 << 18, ROWS):
                 part = batch.slice(first, last - first)
                 texts = column.slice(first, last - first)
                 lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)

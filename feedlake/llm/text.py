@@ -43,13 +43,14 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 1 << 20):
-    """Row ranges (first, last + 1) of at most ``most`` bytes each, or one longer row."""
+def slices(offsets: np.ndarray, most: int = 1 << 20, rows: int = 1 << 20):
+    """Row ranges (first, last + 1) of at most ``rows`` rows and ``most`` bytes each, or one longer row."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
-        yield first, min(last, n)
-        first = min(last, n)
+        last = min(last, first + rows, n)
+        yield first, last
+        first = last
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
