@@ -54,8 +54,12 @@ def version_starts(rows: DataFrame, keys: Sequence[str], time_col: str, values:
 
 
 def close_versions(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``valid_to`` (the next version's ``valid_from``) and ``is_current``."""
-    w = Window.partitionBy(*keys).orderBy("valid_from")
+    """Add ``valid_to`` (the next version's ``valid_from``) and ``is_current``.
+
+    Versions that start at one time follow each other in the order of their values.
+    """
+    values = [F.col(c).asc_nulls_first() for c in starts.columns if c not in (*keys, "valid_from")]
+    w = Window.partitionBy(*keys).orderBy("valid_from", *values)
     return (
         starts.withColumn("valid_to", F.lead("valid_from").over(w))
         .withColumn("is_current", F.col("valid_to").isNull())

@@ -269,6 +269,36 @@ def forecast_revision_drift(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.avg(F.abs(F.col("temp_c").cast("double") - F.col("_ref_temp").cast("double"))).alias("mean_abs_diff")))
 
 
+def forecast_skill(hours: DataFrame) -> DataFrame:
+    """Errors of earlier forecasts against the final one, per city, forecast date and days of lead.
+
+    ``hours`` are cleaned hours with ``fetch_id``, ``fetched_at`` and ``position``. Copies
+    of a document count once, and of an hour listed twice in a document the first."""
+    measures = F.struct(F.col("temp_c").cast("double").alias("temp"), (F.col("precipitation_mm") > 0).alias("rain"))
+    once = hours.groupBy("city", "forecast_hour", "fetch_id").agg(
+        F.min(F.struct("position", "fetched_at", "ingestion_date", measures.alias("seen"))).alias("f")).select(
+        "city", "forecast_hour", "fetch_id", "f.*")
+    final = F.max(F.struct("fetched_at", "fetch_id", "seen")).over(Window.partitionBy("city", "forecast_hour"))
+    earlier = once.withColumn("final", final).where(~F.col("fetch_id").eqNullSafe(F.col("final.fetch_id")))
+    date = F.to_date("forecast_hour")
+    error = F.col("seen.temp") - F.col("final.seen.temp")
+    return (earlier.groupBy("city", date.alias("forecast_date"),
+                            F.datediff(date, F.to_date("ingestion_date")).cast("int").alias("lead_days"))
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg((F.col("seen.rain") == F.col("final.seen.rain")).cast("double")).alias("rain_agreement")))
+
+
+def weather_forecast_skill(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Score how closely earlier forecasts tracked the final one, and write the scores as
+    a table with one partition per forecast date."""
+    target = target or work_dir(spark, "forecast_skill")
+    scores = forecast_skill(clean_weather(_docs(spark, source_dir), run_clock(spark), extra=["fetch_id", "fetched_at", "position"]))
+    (scores.repartition("forecast_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("forecast_date").parquet(target))
+    return spark.read.schema(scores.schema).parquet(target).select(*scores.columns)
+
+
 # --- places and time zones -------------------------------------------------------
 
 def _distinct_docs(spark: SparkSession, source_dir: str) -> DataFrame:
