@@ -37,23 +37,37 @@ def text_blocks(docs: DataFrame, doc_id: str, text: str, *more: str, block_bytes
     return rows.select(piece_of(F.col("doc_id"), cuts).alias("block"), "*"), len(cuts) + 1
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, so that the shuffle's compression drops zeros."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side, so that the shuffle's compression drops zeros.
+
+    Records of several numbers are compressed here: they are many times larger, and the
+    shuffle holds whole rows in memory.
+    """
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return squeezed(data) if values.dtype.names else data
 
 
-def _from_planes(data: bytes, dtype) -> np.ndarray:
+def from_planes(data: bytes, dtype) -> np.ndarray:
     width = np.dtype(dtype).itemsize
+    data = unsqueezed(data) if np.dtype(dtype).names else data
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
+def squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _answer(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(4, "little") + np.packbits(values).tobytes() if values.dtype == bool else _planes(values)
+    return len(values).to_bytes(4, "little") + np.packbits(values).tobytes() if values.dtype == bool else planes(values)
 
 
 def _from_answer(data: bytes, dtype) -> np.ndarray:
     if np.dtype(dtype) != bool:
-        return _from_planes(data, dtype)
+        return from_planes(data, dtype)
     return np.unpackbits(np.frombuffer(data, np.uint8, offset=4), count=int.from_bytes(data[:4], "little")).astype(bool)
 
 
@@ -64,8 +78,8 @@ def send(block: int, keys: np.ndarray, more: np.ndarray, parts: int) -> pa.Recor
     full = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
     return pa.RecordBatch.from_arrays(
         [pa.array([i for i, _, _ in full], pa.int32()), pa.array([block] * len(full), pa.int32()),
-         pa.array([_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in full], pa.binary()),
-         pa.array([_planes(more[a:b]) for _, a, b in full], pa.binary())], names=["part", "block", "keys", "more"])
+         pa.array([planes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in full], pa.binary()),
+         pa.array([planes(more[a:b]) for _, a, b in full], pa.binary())], names=["part", "block", "keys", "more"])
 
 
 def _bounds(parts: int) -> np.ndarray:
@@ -83,8 +97,8 @@ def answered(sent: DataFrame, dtype, answer: Callable[[np.ndarray, np.ndarray, n
     """
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
-        keys = [np.cumsum(_from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
-        more = np.concatenate([_from_planes(m.as_py(), dtype) for m in rows["more"]])
+        keys = [np.cumsum(from_planes(k.as_py(), np.uint64), dtype=np.uint64) for k in rows["keys"]]
+        more = np.concatenate([from_planes(m.as_py(), dtype) for m in rows["more"]])
         ends = np.cumsum([len(k) for k in keys])
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")

@@ -1,14 +1,15 @@
 """Hidden Markov language model: exact text likelihoods from latent states.
 
-States emit word classes and a class emits its words in proportion to their corpus
-counts, so the emission table has a fixed size while the counts cover every word.
-Baum-Welch starts from a bounded sample and then runs over all training texts, with
-expected counts added up across partitions. A scaled forward recursion gives each
+Every state has its own probability for every word of the training texts. Baum-Welch
+runs over all whole training texts until their likelihood settles. A block of texts gets
+the expected counts of just the words it has and sends back its share of the next ones,
+so no task and no driver ever holds the vocabulary. A scaled forward recursion gives each
 whole text its likelihood.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,145 +17,136 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.exchange import SENT, answered, read_answers, run_lengths, send, text_blocks
+from feedlake.llm.exchange import SENT, answered, from_planes, planes, read_answers, run_lengths, send, squeezed, text_blocks, unsqueezed
 from feedlake.llm.langid import fold
-from feedlake.llm.tables import stored, table
-from feedlake.llm.text import NON_SPACE, slices, utf8, words
+from feedlake.llm.tables import stored_for_now, table
+from feedlake.llm.text import NON_SPACE, mixed, utf8, words
 
-CLASS_BITS = 14
-#: Symbols after the word classes: the end of a text, and a word no state tells apart.
-END = 1 << CLASS_BITS
-NEUTRAL = END + 1
 STATES = 8
-#: Tokens of the stretches that training cuts texts into.
-STRETCH = 128
-#: Bounds of the sample that training starts from: texts, and characters of each.
-SAMPLE_TEXTS = 1500
-SAMPLE_CHARACTERS = 4000
-SAMPLE_ROUNDS = 12
-CORPUS_ROUNDS = 2
-#: Weight, in tokens, of the corpus-wide class shares in the emissions of each state.
-PRIOR = 200.0
+#: Keys before those of words: the end of a text, then sums that belong to no word, namely
+#: moves from each state, text starts, tokens of each state, and the negative log10-likelihood.
+END, MOVES, START, USE, FIT = 0, 1, 1 + STATES, 2 + STATES, 3 + STATES
+FIRST_WORD = 4 + STATES
+#: Training occurrences of a key, and how many of them are expected in each state, in
+#: steps of 1 / ``STEPS``: whole numbers have the same sum in any order, and small ones pack well.
+COUNTS = np.dtype([("seen", np.uint64), ("states", np.uint64, (STATES,))])
+STEPS = 1024
+#: Share of the moves that stay in their state before anything is learned.
+STAY = 0.9
+#: Training ends when a round adds less than this to the mean log10 probability of a token.
+SETTLED = 0.001
+PACKED = "block int, doc_id array<bigint>, trained array<boolean>, sizes array<bigint>, keys binary, tokens binary"
+
+
+@dataclass
+class Vocabulary:
+    """Tokens and distinct words of all training texts, and the probability of all other words."""
+
+    tokens: int
+    distinct: int
+    unseen: float
 
 
 @dataclass
 class Chain:
-    """Start, transition and emission probabilities; the neutral symbol has emission 1."""
+    """Start and transition probabilities, and one row of emission probabilities for each key."""
 
     start: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
 
 
-def symbols(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of every word and the end of every text, word hashes, and first token of each text."""
+def symbols(column) -> tuple[np.ndarray, np.ndarray]:
+    """Key of every word and of the end of every text, and the number of tokens of each text."""
     hashes, first = words(*utf8(column), NON_SPACE)
-    ends = first[1:] + np.arange(len(first) - 1)
-    hashes = np.insert(hashes, first[1:], 0)
-    out = (hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int32)
-    out[ends] = END
-    return out, hashes, np.concatenate([[0], ends + 1])
-
-
-def stretches(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Texts cut into rows of ``STRETCH`` tokens, filled up with the neutral symbol."""
-    count = np.diff(first)
-    rows = -(-count // STRETCH)
-    place = np.arange(len(tokens)) - np.repeat(first[:-1], count)
-    out = np.full((rows.sum(), STRETCH), NEUTRAL, np.int32)
-    out[np.repeat(np.cumsum(rows) - rows, count) + place // STRETCH, place % STRETCH] = tokens
+    return np.insert(np.maximum(hashes, np.uint64(FIRST_WORD)), first[1:], np.uint64(END)), np.diff(first) + 1
+
+
+def counted(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Counts to send, with the tokens of each state summed from the rounded ones of its words."""
+    out = np.zeros(len(seen), COUNTS)
+    out["seen"] = seen
+    out["states"] = np.rint(expected * STEPS)
+    out["states"][USE] = out["states"][END] + out["states"][FIRST_WORD:].sum(0)
+    return out
+
+
+def first_counts(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Expected counts to start from: each word leans to states that its key draws."""
+    draws = mixed(keys[:, None] + np.arange(1, STATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    lean = 0.5 + draws / 2.0 ** 64
+    out = lean * (seen / lean.sum(1))[:, None]
+    out[MOVES:MOVES + STATES] = (STAY * np.eye(STATES) + (1 - STAY) / STATES) * out.sum(0)[:, None]
+    return out
+
+
+def estimated(counts: np.ndarray, vocabulary: Vocabulary) -> Chain:
+    """The chain that fits summed counts.
+
+    Each word has one more occurrence, spread as the states are used. So the emissions of
+    a state over all known words and the end, and ``unseen``, sum to one.
+    """
+    states = counts["states"] / STEPS
+    use = (states[USE] + 1) / (states[USE] + 1).sum()
+    emits = (states + use) * ((1 - vocabulary.unseen) / (states[USE] + use * max(vocabulary.distinct, 1)))
+    emits[counts["seen"] == 0] = vocabulary.unseen
+    start, moves = states[START] + 1, states[MOVES:MOVES + STATES] + 1
+    return Chain(start / start.sum(), moves / moves.sum(1, keepdims=True), emits)
+
+
+def side_by_side(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the texts from long to short, tokens by their place in the text, and where each place begins."""
+    order = np.argsort(-sizes, kind="stable")
+    alive = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+    edges = np.concatenate([[0], np.cumsum(alive)])
+    text = np.arange(edges[-1]) - np.repeat(edges[:-1], alive)
+    return order, (np.cumsum(sizes) - sizes)[order][text] + np.repeat(np.arange(len(alive)), alive), edges
+
+
+def forward(chain: Chain, emits: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State probabilities after each token given the text so far, and the probability of the token."""
+    ahead, scale = np.empty_like(emits), np.empty(len(emits), emits.dtype)
+    moves, ones = chain.moves.astype(emits.dtype), np.ones(STATES, emits.dtype)
+    now = None
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        now = (now[:b - a] @ moves if a else chain.start.astype(emits.dtype)) * emits[a:b]
+        np.matmul(now, ones, out=scale[a:b])
+        now = np.divide(now, scale[a:b, None], out=ahead[a:b])
+    return ahead, scale
+
+
+def expected_counts(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Expected counts for each row of the emissions, from whole texts."""
+    _, at, edges = side_by_side(sizes)
+    tokens = tokens[at]
+    emits = chain.emits.astype(np.float32)[tokens]
+    ahead, scale = forward(chain, emits, edges)
+    emits /= scale[:, None]
+    behind, back = np.ones_like(emits), np.ascontiguousarray(chain.moves.T, np.float32)
+    bounds = edges.tolist()
+    for t in range(len(bounds) - 2, 0, -1):
+        a, b, before = bounds[t], bounds[t + 1], bounds[t - 1]
+        emits[a:b] *= behind[a:b]
+        np.matmul(emits[a:b], back, out=behind[before:before + b - a])
+    out = np.zeros((len(chain.emits), STATES))
+    if len(tokens):
+        later = np.arange(edges[1], edges[-1])
+        out[MOVES:MOVES + STATES] = ahead[later - np.repeat(np.diff(edges)[:-1], np.diff(edges)[1:])].T @ emits[edges[1]:] * chain.moves
+        behind *= ahead
+        for k in range(STATES):
+            out[:, k] += np.bincount(tokens, behind[:, k], len(out))
+        out[START] = behind[:edges[1]].sum(0)
+        out[FIT, 0] = -np.log10(scale, dtype=float).sum()
     return out
 
 
-def expected_counts(chain: Chain, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of the rows, by scaled forward and backward passes."""
-    states, steps = len(chain.start), seen.shape[1]
-    emits = chain.emits[seen.T]
-    ahead, scale = np.empty_like(emits), np.empty(emits.shape[:2])
-    now = emits[0] * chain.start
-    for t in range(steps):
-        if t:
-            now = (now @ chain.moves) * emits[t]
-        scale[t] = now.sum(1)
-        now = ahead[t] = now / scale[t][:, None]
-    moves, back = np.zeros((states, states)), np.ones_like(now)
-    real = (seen.T != NEUTRAL)
-    share = ahead
-    for t in range(steps - 1, 0, -1):
-        pull = emits[t] * back / scale[t][:, None]
-        moves += ahead[t - 1][real[t]].T @ pull[real[t]]
-        share[t] = ahead[t] * back
-        back = pull @ chain.moves.T
-    share[0] = ahead[0] * back
-    emitted = np.stack([np.bincount(seen.T.ravel(), share[:, :, k].ravel(), NEUTRAL + 1) for k in range(states)], 1)
-    return share[0].sum(0), moves * chain.moves, emitted
-
-
-def estimated(starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> Chain:
-    """The chain that fits expected counts, smoothed by the shares of the whole corpus."""
-    emitted = emitted[:NEUTRAL]
-    common = emitted.sum(1) + 0.01
-    emits = emitted + PRIOR * (common / common.sum())[:, None]
-    return Chain((starts + 1) / (starts + 1).sum(), (moves + 1) / (moves + 1).sum(1, keepdims=True),
-                 np.vstack([emits / emits.sum(0), np.ones(emits.shape[1])]))
-
-
-def sample_chain(texts: list[str], states: int = STATES) -> Chain:
-    """A first chain from a bounded sample of texts."""
-    tokens, _, first = symbols(pa.array(texts, pa.string()))
-    seen = stretches(tokens, first)
-    common = np.bincount(tokens, minlength=NEUTRAL + 1).astype(float)
-    random = np.random.default_rng(7)
-    chain = estimated(np.ones(states), np.eye(states) * 50 * states, common[:, None] * random.uniform(0.5, 1.5, (NEUTRAL + 1, states)))
-    for _ in range(SAMPLE_ROUNDS):
-        total = [expected_counts(chain, seen[i:i + 2048]) for i in range(0, len(seen), 2048)]
-        chain = estimated(*(sum(x) for x in zip(*total)))
-    return chain
-
-
-def corpus_round(texts: DataFrame, chain: Chain) -> Chain:
-    """One Baum-Welch round over all rows of a single text column."""
-    states = len(chain.start)
-    names = [f"s{k}" for k in range(states)]
-
-    def count(batches):
-        total = np.zeros((1 + states + NEUTRAL + 1, states))
-        for batch in batches:
-            for a, b in slices(utf8(batch.column(0))[1]):
-                tokens, _, first = symbols(batch.column(0).slice(a, b - a))
-                seen = stretches(tokens, first)
-                for i in range(0, len(seen), 1024):
-                    starts, moves, emitted = expected_counts(chain, seen[i:i + 1024])
-                    total += np.vstack([starts, moves, emitted])
-        used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(total[used, k]) for k in range(states))],
-                                         names=["line", *names])
-
-    rows = (texts.mapInArrow(count, ", ".join(["line int", *(f"{n} double" for n in names)]))
-            .groupBy("line").agg(*[F.sum(n) for n in names]).collect())
-    total = np.zeros((1 + states + NEUTRAL + 1, states))
-    for row in rows:
-        total[row[0]] = row[1:]
-    return estimated(total[0], total[1:1 + states], total[1 + states:])
-
-
-def log_likelihood(chain: Chain, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """log10 probability of each whole text's symbols; every text has one at least."""
-    count = np.diff(first)
-    order = np.argsort(-count, kind="stable")
-    begin, waiting = first[:-1][order], -count[order]
-    out = np.zeros(len(count))
-    emits, moves = chain.emits, chain.moves
-    now = np.tile(chain.start, (len(count), 1))
-    alive = np.searchsorted(waiting, -np.arange(count.max(initial=0)), "left")
-    for t, n in enumerate(alive.tolist()):
-        now = (now[:n] @ moves if t else now) * emits[tokens[begin[:n] + t]]
-        scale = now.sum(1)
-        now /= scale[:, None]
-        out[:n] += np.log10(scale)
-    result = np.empty_like(out)
-    result[order] = out
-    return result
+def log_likelihood(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """log10 probability of each whole text."""
+    order, at, edges = side_by_side(sizes)
+    _, scale = forward(chain, chain.emits[tokens[at]], edges)
+    logs = np.empty(len(at))
+    logs[at] = np.log10(scale)
+    return np.add.reduceat(logs, np.cumsum(sizes) - sizes)
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", trained: str = "trained") -> DataFrame:
@@ -171,61 +163,78 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
                        F.coalesce(F.col(trained), F.lit(False)).alias("trained"))
     blocks, parts = text_blocks(docs, "doc_id", "text", "trained")
 
-    def count(rows: pa.Table) -> pa.Table:
-        tokens, hashes, first = symbols(rows["text"])
-        learn = np.repeat(rows["trained"].to_numpy(), np.diff(first))[tokens != END]
-        keys, at = np.unique(hashes[tokens != END], return_inverse=True)
-        counts = np.bincount(at, learn, len(keys)).astype(np.uint64)
+    def pack(rows: pa.Table) -> pa.Table:
+        keys, sizes = symbols(rows["text"])
+        keys, tokens = np.unique(np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), keys]), return_inverse=True)
+        whole = lambda column: pa.array([column.to_pylist()], pa.list_(column.type))
+        return pa.table({"block": rows["block"].slice(0, 1), "doc_id": whole(rows["doc_id"]), "trained": whole(rows["trained"]),
+                         "sizes": pa.array([sizes], pa.list_(pa.int64())), "keys": [squeezed(planes(np.diff(keys, prepend=np.uint64(0))))],
+                         "tokens": [squeezed(planes(tokens[FIRST_WORD:].astype(np.int32)))]})
+
+    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        trained, sizes = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("trained", "sizes"))
+        return (np.cumsum(from_planes(unsqueezed(rows["keys"][0].as_py()), np.uint64), dtype=np.uint64),
+                from_planes(unsqueezed(rows["tokens"][0].as_py()), np.int32), sizes, trained)
+
+    def begin(rows: pa.Table) -> pa.Table:
+        keys, tokens, sizes, trained = unpack(rows)
+        seen = np.bincount(tokens[np.repeat(trained, sizes)], minlength=len(keys))
+        counts = counted(seen, first_counts(keys, seen))
+        # What words lean to follows from their keys, so only its sums are sent.
+        counts["states"][END] = counts["states"][FIRST_WORD:] = 0
         return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, counts, parts)])
 
     def total(keys, counts, starts):
-        return np.repeat(np.add.reduceat(counts, starts), run_lengths(starts, len(keys)))
+        out = np.empty_like(counts)
+        for name in COUNTS.names:
+            out[name] = np.repeat(np.add.reduceat(counts[name], starts), run_lengths(starts, len(keys)), 0)
+        return out
 
     def about(keys, counts, starts):
-        sums = np.add.reduceat(counts, starts)
-        seen = sums > 0
-        classes, at = np.unique(keys[starts][seen] >> np.uint64(64 - CLASS_BITS), return_inverse=True)
-        mass = np.bincount(at, sums[seen] + np.uint64(1), len(classes))
-        head = [[-1.0, sums.sum()], [-2.0, seen.sum()], [-3.0, (sums == 1).sum()]]
-        return np.vstack([head, np.column_stack([classes, mass])]).astype(np.float64).tobytes()
-
-    counts = stored(answered(blocks.groupBy("block").applyInArrow(count, SENT), np.uint64, total, about), "word-counts")
-    lines = counts.where("summary IS NOT NULL").select("summary").collect()
-    facts = np.frombuffer(b"".join(r[0] for r in lines), np.float64).reshape(-1, 2)
-    train_texts = docs.where("trained").count()
-    n, distinct, once = (facts[facts[:, 0] == -k, 1].sum() for k in (1, 2, 3))
-    n, distinct = n + train_texts, distinct + (train_texts > 0)
-    known = facts[facts[:, 0] >= 0]
-    mass = np.maximum(np.bincount(known[:, 0].astype(int), known[:, 1], NEUTRAL + 1), 1)
-    mass[END] = train_texts + 1
-    unseen = (once + 1) / (n + distinct + 1)
-
-    learn = docs.where("trained").select("text")
-    rate = min(1.0, SAMPLE_TEXTS / max(train_texts, 1))
-    sample = (docs.where("trained").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
-              .where(F.pmod("draw", F.lit(1 << 30)) < int(rate * (1 << 30))).limit(2 * SAMPLE_TEXTS).collect())
-    sample.sort(key=lambda r: (r["draw"], r["text"] or ""))
-    chain = sample_chain([r["text"] or "" for r in sample] or [""])
-    for _ in range(CORPUS_ROUNDS):
-        chain = corpus_round(learn, chain)
+        seen = np.add.reduceat(counts["seen"], starts)
+        once = (seen == 1) & (keys[starts] >= FIRST_WORD)
+        return np.array([seen.sum(), (seen > 0).sum(), once.sum(), counts["states"][keys == FIT, 0].sum()], np.int64).tobytes()
+
+    def summed(asked: DataFrame, spent: Callable[[], None]) -> tuple[DataFrame, Callable[[], None], list[int]]:
+        """Sums of what the blocks send; ``spent`` deletes the sums they worked with."""
+        sent, delete_sent = stored_for_now(asked, "sent-counts")
+        spent()
+        counts, delete = stored_for_now(answered(sent, COUNTS, total, about), "word-counts")
+        delete_sent()
+        facts = b"".join(r[0] for r in counts.where("summary IS NOT NULL").select("summary").collect())
+        return counts.drop("summary"), delete, np.frombuffer(facts, np.int64).reshape(-1, 4).sum(0).tolist()
+
+    packed = stored_for_now(blocks.groupBy("block").applyInArrow(pack, PACKED), "packed-texts")[0].groupBy("block")
+    counts, delete, (n, distinct, once, _) = summed(packed.applyInArrow(begin, SENT), lambda: None)
+    vocabulary = Vocabulary(n, distinct, (once + 1) / (n + distinct + 1))
+
+    def learn(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, tokens, sizes, trained = unpack(rows)
+        tokens = tokens[np.repeat(trained, sizes)]
+        counts = read_answers(answers, COUNTS)
+        if not counts["states"][END].any():
+            leaning = np.rint(first_counts(keys, counts["seen"]) * STEPS)
+            counts["states"][END], counts["states"][FIRST_WORD:] = leaning[END], leaning[FIRST_WORD:]
+        expected = expected_counts(estimated(counts, vocabulary), tokens, sizes[trained])
+        return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, counted(np.bincount(tokens, minlength=len(keys)), expected), parts)])
+
+    before, gain = np.inf, np.inf
+    while n and gain >= SETTLED:
+        counts, delete, (*_, misfit) = summed(packed.cogroup(counts.groupBy("block")).applyInArrow(learn, SENT), delete)
+        now = misfit / STEPS / n
+        before, gain = now, before - now
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, hashes, first = symbols(rows["text"])
-        word = tokens != END
-        found = np.full(len(tokens), train_texts, np.float64)
-        if word.any():
-            found[word] = read_answers(answers, np.uint64)[np.unique(hashes[word], return_inverse=True)[1]]
-        share = np.where(found > 0, (1 - unseen) * (found + 1) / mass[tokens], unseen)
-        latent = np.where(found > 0, tokens, NEUTRAL)
-        log = lambda x: np.add.reduceat(np.log10(x), first[:-1])
-        size = len(first) - 1
+        _, tokens, sizes, _ = unpack(rows)
+        counts = read_answers(answers, COUNTS)
+        found, first = counts["seen"][tokens].astype(np.int64), np.cumsum(sizes) - sizes
         return pa.table({
-            "doc_id": rows["doc_id"], "trained": rows["trained"], "n_tokens": pa.array(np.diff(first), pa.int64()),
-            "n_known": pa.array(np.add.reduceat((found > 0).astype(np.int64), first[:-1])),
-            "train_tokens": pa.array(np.full(size, int(n)), pa.int64()),
-            "base_score": log((found + 1) / (n + distinct + 1)), "score": log(share) + log_likelihood(chain, latent, first)})
+            "doc_id": rows["doc_id"].combine_chunks().flatten(), "trained": rows["trained"].combine_chunks().flatten(),
+            "n_tokens": sizes, "n_known": np.add.reduceat((found > 0).astype(np.int64), first),
+            "train_tokens": np.full(len(sizes), n), "base_score": np.add.reduceat(np.log10((found + 1) / (n + distinct + 1)), first),
+            "score": log_likelihood(estimated(counts, vocabulary), tokens, sizes)})
 
-    return blocks.groupBy("block").cogroup(counts.drop("summary").groupBy("block")).applyInArrow(
+    return packed.cogroup(counts.groupBy("block")).applyInArrow(
         score, "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

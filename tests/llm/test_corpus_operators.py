@@ -4,11 +4,14 @@ All texts, pages and turns here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,8 +103,46 @@ def test_scores_beat_the_base_and_sum_to_one(docs):
     counts = Counter(w for i, t in DOCS if i % 2 == 0 for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None])
     assert {r["train_tokens"] for r in rows} == {sum(counts.values())}
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
-    chain = hmm.sample_chain([t or "" for t in TEXTS])
-    assert abs(chain.emits[:hmm.NEUTRAL].sum(0) - 1).max() < 1e-9 and abs(chain.moves.sum(1) - 1).max() < 1e-9
+    keys, sizes = hmm.symbols(pa.array(TEXTS))
+    keys, tokens = np.unique(np.concatenate([np.arange(hmm.FIRST_WORD, dtype=np.uint64), keys]), return_inverse=True)
+    tokens = tokens[hmm.FIRST_WORD:]
+    seen = np.bincount(tokens, minlength=len(keys))
+    known = hmm.Vocabulary(len(tokens), (seen > 0).sum(), 0.01)
+    chain = hmm.estimated(hmm.counted(seen, hmm.first_counts(keys, seen)), known)
+    chain = hmm.estimated(hmm.counted(seen, hmm.expected_counts(chain, tokens, sizes)), known)
+    assert abs(chain.emits[seen > 0].sum(0) + known.unseen - 1).max() < 1e-9 and abs(chain.moves.sum(1) - 1).max() < 1e-9
+
+
+def test_every_word_has_its_own_states_wherever_it_stands(spark):
+    """Words of two topics never mix, so a text that mixes them is less likely, however many words there are."""
+    draw = random.Random(5)
+    topics = [[f"{t}{i}" for i in range(20000)] for t in "xy"]
+    texts = [" ".join(["the"] * 800 * (i % 3 == 0) + draw.choices(topics[i % 2], k=1500)) for i in range(160)]
+    pure = [" ".join(draw.choices(topics[i % 2], k=1500)) for i in range(10)]
+    mixed = [" ".join(w for pair in zip(a.split(), b.split()) for w in pair) for a, b in zip(pure[::2], pure[1::2])]
+    rows = [(i, t, i < len(texts)) for i, t in enumerate([*texts, *pure, *mixed])]
+    got = {r["doc_id"]: (r["score"] - r["base_score"]) / r["n_tokens"]
+           for r in hmm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, trained boolean")).collect()}
+    at = len(texts)
+    assert min(got[i] for i in range(at, at + 10)) > max(got[i] for i in range(at + 10, at + 15)) + 0.1
+
+
+def test_expected_counts_are_those_of_all_paths_through_a_whole_text():
+    draw = np.random.default_rng(3)
+    k, sizes = hmm.STATES, np.array([2, 4, 1])
+    tokens = draw.integers(hmm.FIRST_WORD, hmm.FIRST_WORD + 3, sizes.sum())
+    share = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(draw.random(shape))
+    chain = hmm.Chain(share(k), share(k, k), draw.random((hmm.FIRST_WORD + 3, k)))
+    want = np.zeros_like(chain.emits)
+    for text in np.split(tokens, np.cumsum(sizes)[:-1]):
+        paths = np.array(list(itertools.product(range(k), repeat=len(text))))
+        chance = chain.start[paths[:, 0]] * chain.emits[text, paths].prod(1) * chain.moves[paths[:, :-1], paths[:, 1:]].prod(1)
+        want[hmm.FIT, 0] -= np.log10(chance.sum())
+        chance /= chance.sum()
+        np.add.at(want, (hmm.START, paths[:, 0]), chance)
+        np.add.at(want, (np.broadcast_to(text, paths.shape), paths), chance[:, None])
+        np.add.at(want, (hmm.MOVES + paths[:, :-1], paths[:, 1:]), chance[:, None])
+    assert np.allclose(hmm.expected_counts(chain, tokens, sizes), want, atol=1e-4)
 
 
 def test_fingerprints_keep_the_rightmost_minimum_of_each_window(docs):
