@@ -23,9 +23,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    copies = near_copies.near_copy_classes(docs).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each class of near copies.
+
+    Rows are numbered in the order of their ids, so repeated and missing ids tell rows apart too.
+    """
+    order = ["doc_id", F.xxhash64("text")]
+    rows = stored(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_copies.near_copy_classes(rows, "_row").where("class_id < doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlake.llm import bpe, chat, decontaminate, hmm, langid, near_copies, repeats, shards, warc, winnow
 
 random.seed(4)
@@ -53,6 +54,14 @@ def test_near_copies_have_all_links(docs, monkeypatch, block):
     assert all(got[i][0] == got[j][0] <= i for i in alike for j in alike[i])
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat_or_are_missing(spark):
+    other, third = (" ".join(random.choices(VOCABULARY, k=60)) for _ in range(2))
+    rows = [(1, LONG), (1, LONG), (2, LONG), (2, other), (None, third), (None, third), (7, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert Counter(got) == Counter([(1, LONG), (2, other), (None, third)])
+
+
 def test_benchmark_windows_are_found_with_their_place(spark, docs):
     items = spark.createDataFrame([("b", PASSAGE), ("a", "one"), ("c", None), ("d", "...")], "item_id string, text string")
     got = {r["doc_id"]: r for r in decontaminate.match_benchmark(docs, decontaminate.benchmark_windows(items)).collect()}
