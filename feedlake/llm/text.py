@@ -20,6 +20,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _table(is_separator) -> np.ndarray:
     codes = np.arange(256, dtype=np.uint8)
     codes[65:91] += 32
+    codes[0] = 255  # in no UTF-8 text; code 0 is for separators alone
     codes[[b for b in range(256) if is_separator(b)]] = 0
     return codes
 
