@@ -30,7 +30,7 @@ from feedlake.llm.text import slices, utf8
 
 #: How byte-level vocabularies split text into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES, BLOCK_DOCS = 8 << 20, 1 << 15
+BLOCK_BYTES, BLOCK_DOCS = 2 << 20, 1 << 15
 #: Ids of the second tokenizer are below this; an id pair is one number.
 SECOND = 1 << 20
 #: Groups with more links are counted by their distinct ids, so that one long group stays small.

@@ -204,10 +204,10 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("band")
     buckets = banded.join(shared, "band").join(texts.select("text_key", "sketch"), "text_key")
     most_bits = most_odd_bits(similarity)
-    clusters = component_roots(candidates(in_blocks(buckets, "band", F.lit(0)), most_bits))
+    clusters = component_roots(stored(candidates(in_blocks(buckets, "band", F.lit(0)), most_bits), "close-sketches"))
     members = (texts.select("text_key", "sketch", "example.*").join(clusters.withColumnsRenamed({"node": "text_key", "root": "cluster"}), "text_key")
                .join(docs, ["doc_id", "text_hash"]).select("cluster", "text_key", "sketch", "text"))
-    links = confirmed(in_blocks(members, "cluster", F.octet_length("text")), n, similarity, most_bits)
+    links = stored(confirmed(in_blocks(members, "cluster", F.octet_length("text")), n, similarity, most_bits), "confirmed-links")
     placed = (texts.select("text_key", "example.doc_id").join(component_roots(links).withColumnRenamed("node", "text_key"), "text_key", "left")
               .withColumn("root", F.coalesce("root", "text_key")))
     named = placed.join(placed.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("text_key", "component_id")

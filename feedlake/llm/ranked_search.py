@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.tables import stored, table
-from feedlake.llm.text import slices, utf8, words
+from feedlake.llm.text import column_words, slices, utf8
 
 BEST = 10
 OWNERS = 4
 #: Documents and bytes of text in a block, and items and bytes of their text in a bundle.
-BLOCK_DOCS, BLOCK_BYTES = 8192, 8 << 20
+BLOCK_DOCS, BLOCK_BYTES = 4096, 8 << 20
 BUNDLE_ITEMS, BUNDLE_BYTES = 256, 1 << 20
 #: No contribution of a term reaches its weight times this.
 FULL = 10 ** 6
@@ -49,7 +49,7 @@ class Bundle:
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Bundle:
-        hashes, first = words(*utf8(pa.array([text for _, text in rows], pa.string())))
+        hashes, first = column_words(pa.array([text for _, text in rows], pa.string()))
         terms, term = np.unique(hashes, return_inverse=True)
         pairs, times = np.unique(term * len(rows) + np.repeat(np.arange(len(rows)), np.diff(first)), return_counts=True)
         return cls([key for key, _ in rows], terms, pairs % len(rows), times, np.searchsorted(pairs // len(rows), np.arange(len(terms) + 1)))
@@ -74,7 +74,7 @@ def counted(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     ``terms`` and ``found`` say in how many documents of the block each term occurs.
     """
     def count(block: int, ids: pa.Array, column: pa.Array) -> pa.RecordBatch:
-        hashes, first = words(*utf8(column))
+        hashes, first = column_words(column)
         term = np.searchsorted(terms, hashes)
         known = np.flatnonzero(terms[np.minimum(term, len(terms) - 1)] == hashes) if len(terms) else np.zeros(0, np.int64)
         doc = np.searchsorted(first, known, "right") - 1

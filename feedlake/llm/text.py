@@ -99,6 +99,14 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = ALPHANUMERI
     return span_hash(prefix_hash(code), starts, ends), np.searchsorted(starts, offsets)
 
 
+def column_words(column: pa.Array, table: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
+    """As ``words``, for a column of any size: little more than its hashes is held at a time."""
+    parts = [words(*utf8(column.slice(a, b - a)), table) for a, b in slices(utf8(column)[1])]
+    counts = [np.diff(first) for _, first in parts]
+    return (np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in parts)]),
+            np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))]))
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``n`` words of each row, and each row's first run plus the end.
 
