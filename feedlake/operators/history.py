@@ -70,24 +70,3 @@ def version_history(rows: DataFrame, keys: Sequence[str], time_col: str, values:
                     bucket: Column) -> DataFrame:
     """The full version history of ``rows``: one row per version."""
     return close_versions(version_starts(rows, keys, time_col, values, bucket), keys)
-
-
-def merge_versions(history: DataFrame | None, new_rows: DataFrame, keys: Sequence[str],
-                   time_col: str, values: Sequence[str], bucket: Column) -> DataFrame:
-    """Merge a later batch of rows into an existing history table.
-
-    The open version of each key takes part in the run detection as the row that
-    precedes the batch, so an unchanged value extends it and a changed one closes
-    it. Closed versions are kept as they are. Batches must come in time order: a
-    batch holding rows older than a key's open version needs a rebuild from the
-    full row history.
-    """
-    if history is None:
-        return version_history(new_rows, keys, time_col, values, bucket)
-    cols = [*keys, *values, "valid_from", "valid_to", "is_current"]
-    closed = history.where(~F.col("is_current")).select(*cols)
-    open_rows = history.where(F.col("is_current")).select(
-        *keys, *values, F.col("valid_from").alias(time_col))
-    batch = new_rows.select(*keys, *values, time_col)
-    reopened = version_history(open_rows.unionByName(batch), keys, time_col, values, bucket)
-    return closed.unionByName(reopened.select(*cols))

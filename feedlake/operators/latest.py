@@ -35,16 +35,3 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       *[F.col(v) for v in values])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[v].alias(v) for v in values])
-
-
-def upsert_latest(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into a ``current`` table keyed by ``keys``.
-
-    A row replaces the stored one only when its ``order`` columns are greater, so
-    late updates never overwrite newer rows and applying batches in any order
-    gives the same table.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_by_key(rows, keys, [F.col(o) for o in order],
-                         [c for c in rows.columns if c not in keys])

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import first_element
 from feedlake.functions.arrays import strip_space
-from feedlake.operators.history import merge_versions
 from feedlake.operators.rules import lower_bound, required
 from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_COUNTRIES
 from feedlake.session import run_clock, work_dir
+from feedlake.sources.merge import merge_history
 from feedlake.sources.tables import read_raw
 
 ATTRIBUTES = ["official_name", "region", "subregion", "primary_timezone"]
@@ -77,16 +77,17 @@ def chosen_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_countries(cleaned_countries(spark, source_dir, extra=["fetched_at"]))
 
 
-def country_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+def merge_countries(cleaned_with_fetch: DataFrame, target: str) -> DataFrame:
+    """Merge cleaned countries with their ``fetched_at`` into the history at ``target``; returns all versions."""
+    rows = cleaned_with_fetch.select("country_name", "ingestion_date", "fetched_at", *ATTRIBUTES, "population", "area")
+    return merge_history(rows, target, ["country_name"], "ingestion_date", ATTRIBUTES, F.substring("ingestion_date", 1, 7),
+                         F.col("ingestion_date"), daily_countries)
+
+
+def country_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge versions of each country's official name, region, subregion and primary
     time zone into a history table (days as versions' bounds); returns the table."""
-    days = chosen_daily(spark, source_dir)
-    existing = spark.read.parquet(history_path) if history_path else None
-    merged = merge_versions(existing, days, ["country_name"], "ingestion_date", ATTRIBUTES,
-                            F.substring("ingestion_date", 1, 7))
-    target = work_dir(spark, "country_history")
-    merged.select("country_name", *ATTRIBUTES, "valid_from", "valid_to", "is_current").write.parquet(target)
-    return spark.read.parquet(target)
+    return merge_countries(cleaned_countries(spark, source_dir, extra=["fetched_at"]), target or work_dir(spark, "country_history"))
 
 
 def country_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:

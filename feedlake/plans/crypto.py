@@ -14,15 +14,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions import parse_instant, round_half_up, to_float, truncate_to_long
+from feedlake.functions import parse_instant, round_half_up, to_float, truncate_to_long, utc_date
 from feedlake.functions.casts import utc_hour_floor
-from feedlake.operators.history import merge_versions
 from feedlake.operators.latest import latest_by_key
 from feedlake.operators.rules import lower_bound, required
 from feedlake.operators.topk import top_k
 from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_CRYPTO
 from feedlake.session import run_clock, work_dir
+from feedlake.sources.merge import key_bucket, merge_history, merge_latest
 from feedlake.sources.tables import read_raw
 
 _FLOATS = ["high_24h", "low_24h", "price_change_24h", "circulating_supply", "total_supply",
@@ -236,8 +236,6 @@ def coin_market_cap_consistency(spark: SparkSession, source_dir: str, tolerance:
 def stale_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: raw quotes, quotes with an unreadable update time, quotes updated more
     than an hour before the fetch, and quotes that landed on a later UTC day."""
-    from feedlake.functions import utc_date
-
     q = _quotes(spark, source_dir)
     lu = parse_instant(F.col("last_updated"))
     stale = lu < F.col("fetched_at") - F.expr("INTERVAL 1 HOUR")
@@ -259,23 +257,28 @@ def current_coins(cleaned_with_fetch: DataFrame) -> DataFrame:
                          [F.col("fetched_at"), F.col("last_updated"), F.col("price_usd")], _CURRENT_COLS)
 
 
-def coin_latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_coins(quotes: DataFrame, target: str, buckets: int = 16) -> DataFrame:
+    """Upsert cleaned quotes with their ``fetched_at`` into the current-coins table at ``target``; returns it."""
+    rows = quotes.select("coin_id", *_CURRENT_COLS)
+    return merge_latest(rows, target, ["coin_id"], ["fetched_at", "last_updated", "price_usd"], key_bucket(["coin_id"], buckets))
+
+
+def coin_latest_snapshot(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Upsert cleaned quotes into a current-coins table keyed by coin id; returns it."""
-    target = work_dir(spark, "current_coins")
-    current_coins(cleaned_quotes(spark, source_dir, extra=["fetched_at"])).write.parquet(target)
-    return spark.read.parquet(target)
+    return merge_coins(cleaned_quotes(spark, source_dir, extra=["fetched_at"]), target or work_dir(spark, "current_coins"))
+
+
+def merge_coin_names(quotes: DataFrame, target: str) -> DataFrame:
+    """Merge cleaned quotes with their ``fetched_at`` into the name history at ``target``; returns all versions."""
+    rows = quotes.select("coin_id", "symbol", "name", "fetched_at")
+    return merge_history(rows, target, ["coin_id"], "fetched_at", ["symbol", "name"], utc_hour_floor(F.col("fetched_at")),
+                         utc_date(F.col("fetched_at")).cast("string"))
 
 
-def coin_symbol_history(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+def coin_symbol_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge versions of each coin's symbol and name into a history table, closing
     the open version when either changes; returns the table."""
-    rows = cleaned_quotes(spark, source_dir, extra=["fetched_at"])
-    existing = spark.read.parquet(history_path) if history_path else None
-    merged = merge_versions(existing, rows, ["coin_id"], "fetched_at", ["symbol", "name"],
-                            utc_hour_floor(F.col("fetched_at")))
-    target = work_dir(spark, "coin_symbol_history")
-    merged.select("coin_id", "symbol", "name", "valid_from", "valid_to", "is_current").write.parquet(target)
-    return spark.read.parquet(target)
+    return merge_coin_names(cleaned_quotes(spark, source_dir, extra=["fetched_at"]), target or work_dir(spark, "coin_symbol_history"))
 
 
 def coin_hourly_asof(spark: SparkSession, source_dir: str, start: str = "2026-03-01 00:00:00",

@@ -22,6 +22,7 @@ from feedlake.operators.rules import excludes, first_failing, is_false, longer_t
 from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_NEWS
 from feedlake.session import run_clock, work_dir
+from feedlake.sources.merge import key_bucket, merge_latest
 from feedlake.sources.snapshots import write_days
 from feedlake.sources.tables import read_raw
 
@@ -207,12 +208,18 @@ def current_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_articles(cleaned_articles(spark, source_dir, extra=["fetched_at", "response_id", "position"]))
 
 
-def news_latest_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_articles(cleaned_with_envelope: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+    """Upsert cleaned articles into the current-articles table at ``target``; returns it."""
+    rows = cleaned_with_envelope.select("article_id", *_LATEST_COLS, "response_id", "position")
+    merged = merge_latest(rows, target, ["article_id"], ["fetched_at", "response_id", "position"], key_bucket(["article_id"], buckets))
+    return merged.select("article_id", *_LATEST_COLS)
+
+
+def news_latest_articles(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Upsert cleaned articles into a current-articles table keyed by article id;
     returns the table."""
-    target = work_dir(spark, "current_articles")
-    current_articles(spark, source_dir).write.parquet(target)
-    return spark.read.parquet(target)
+    rows = cleaned_articles(spark, source_dir, extra=["fetched_at", "response_id", "position"])
+    return merge_articles(rows, target or work_dir(spark, "current_articles"))
 
 
 # --- regions -----------------------------------------------------------------------------

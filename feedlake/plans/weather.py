@@ -33,6 +33,7 @@ from feedlake.plans.common import stamp, write_snapshot
 from feedlake.schemas import CLEAN_WEATHER
 from feedlake.session import run_clock, work_dir
 from feedlake.sources.snapshots import write_days
+from feedlake.sources.merge import merge_latest
 from feedlake.sources.tables import read_raw
 
 TEMP_LOW, TEMP_HIGH = -90, 60
@@ -137,13 +138,20 @@ def latest_forecast(hours: DataFrame) -> DataFrame:
                          [F.col("fetched_at"), F.col("fetch_id")], LATEST_COLS)
 
 
-def weather_latest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_forecasts(hours: DataFrame, target: str) -> DataFrame:
+    """Upsert cleaned hours into the current-forecast table at ``target`` and return the table.
+
+    The table is partitioned by the day of the forecast hour, so a fetch rewrites the few days
+    it forecasts.
+    """
+    rows = hours.select("city", "forecast_hour", *LATEST_COLS)
+    return merge_latest(rows, target, ["city", "forecast_hour"], ["fetched_at", "fetch_id"], F.to_date("forecast_hour").cast("string"))
+
+
+def weather_latest_forecast(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge every fetch's cleaned hours into a current-forecast table keyed by city
     and forecast hour, the latest fetch winning; returns the table."""
-    target = work_dir(spark, "current_forecast")
-    current = latest_forecast(cleaned_hours(spark, source_dir))
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return merge_forecasts(cleaned_hours(spark, source_dir), target or work_dir(spark, "current_forecast"))
 
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from feedlake.functions import normalised_elements, utc_date
 from feedlake.plans import crypto, news, weather
 from feedlake.schemas import CLEAN_NEWS, RAW_TABLES
 from feedlake.session import run_clock, work_dir
+from feedlake.sources.merge import merge_latest
 from feedlake.sources.snapshots import read_days
-from feedlake.streaming.tables import read_current, replace_batch, upsert_batch
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
@@ -70,10 +70,7 @@ def weather_upsert_stream(spark: SparkSession, source: str, table: str, checkpoi
     at = run_clock(spark, at)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hours = weather.clean_weather(batch, at, extra=["fetch_id", "fetched_at"])
-        latest = weather.latest_forecast(hours).select(
-            "city", "forecast_hour", *weather.LATEST_COLS)
-        upsert_batch(latest, table, batch_id, ["city", "forecast_hour"], ["fetched_at", "fetch_id"])
+        weather.merge_forecasts(weather.clean_weather(batch, at, extra=["fetch_id", "fetched_at"]), table)
 
     writer = (raw_stream(spark, source, "forecast_docs", files, files_per_batch).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint))
@@ -84,7 +81,7 @@ def stream_weather_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream forecast documents into the current forecast table and read it."""
     root = work_dir(spark, "stream_weather")
     weather_upsert_stream(spark, source_dir, f"{root}/current", f"{root}/_checkpoint", files="forecast_docs.parquet")
-    return read_current(spark, f"{root}/current")
+    return spark.read.parquet(f"{root}/current").select("city", "forecast_hour", *weather.LATEST_COLS)
 
 
 def coin_bars_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -102,7 +99,7 @@ def coin_bars_stream(spark: SparkSession, source: str, table: str, checkpoint: s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the whole aggregate of each changed bar; more quotes means newer.
-        upsert_batch(batch, table, batch_id, ["coin_id", "window_start"], ["quotes"])
+        merge_latest(batch, table, ["coin_id", "window_start"], ["quotes"], utc_date(F.col("window_start")).cast("string"))
 
     writer = (bars.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -113,7 +110,7 @@ def stream_coin_hourly_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream coin quotes into hourly bars and read the bar table."""
     root = work_dir(spark, "stream_bars")
     coin_bars_stream(spark, source_dir, f"{root}/bars", f"{root}/_checkpoint", files="coin_quotes.parquet")
-    return read_current(spark, f"{root}/bars").select(
+    return spark.read.parquet(f"{root}/bars").select(
         "coin_id", "window_start", "open", "high", "low", "close", "quotes")
 
 
@@ -127,7 +124,7 @@ def arrival_monitor_stream(spark: SparkSession, source: str, table: str, checkpo
     counts = objects.groupBy("source", "ingestion_date").agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").alias("bytes"),
         F.count(F.when(F.col("size_bytes") == 0, 1)).alias("empty"), F.count(F.when(late, 1)).alias("late"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(lambda b, i: replace_batch(b, table, i))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(table))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -135,7 +132,7 @@ def arrival_monitor_stream(spark: SparkSession, source: str, table: str, checkpo
 def stream_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_arrivals")
     arrival_monitor_stream(spark, source_dir, f"{root}/counts", f"{root}/_checkpoint", files="landed_objects.parquet")
-    return read_current(spark, f"{root}/counts")
+    return spark.read.parquet(f"{root}/counts")
 
 
 def keyword_windows_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -153,7 +150,7 @@ def keyword_windows_stream(spark: SparkSession, source: str, table: str, checkpo
                            "keyword").agg(F.count(F.lit(1)).alias("articles"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table, batch_id, ["window_start", "keyword"], ["articles"])
+        merge_latest(batch, table, ["window_start", "keyword"], ["articles"], utc_date(F.col("window_start")).cast("string"))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -163,7 +160,7 @@ def keyword_windows_stream(spark: SparkSession, source: str, table: str, checkpo
 def stream_keyword_windows(spark: SparkSession, source_dir: str, min_articles: int = 5) -> DataFrame:
     root = work_dir(spark, "stream_keywords")
     keyword_windows_stream(spark, source_dir, f"{root}/windows", f"{root}/_checkpoint", files="news_responses.parquet")
-    return read_current(spark, f"{root}/windows").where(F.col("articles") >= min_articles)
+    return spark.read.parquet(f"{root}/windows").where(F.col("articles") >= min_articles).select("window_start", "keyword", "articles")
 
 
 def quote_dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -10,7 +10,6 @@ from feedlake.session import work_dir
 from feedlake.sources.snapshots import read_days
 from feedlake.sources.tables import read_raw
 from feedlake.streaming import jobs
-from feedlake.streaming.tables import read_current
 
 CUTS = ["2026-03-20", "2026-04-10"]
 
@@ -49,7 +48,7 @@ def test_stream_weather_upsert_equals_latest(spark):
     root = work_dir(spark, "st-weather")
     for folder in _landings(spark, src, "forecast_docs"):
         jobs.weather_upsert_stream(spark, folder, f"{root}/cur", f"{root}/cp", at=AT, files_per_batch=1)
-    got = read_current(spark, f"{root}/cur")
+    got = spark.read.parquet(f"{root}/cur").drop("part")
     want = weather.latest_forecast(weather.cleaned_hours(spark, src, AT)).select(*got.columns)
     assert _rows(got) == _rows(want)
 
@@ -59,7 +58,7 @@ def test_stream_bars_count_every_quote(spark):
     root = work_dir(spark, "st-bars")
     for folder in _landings(spark, src, "coin_quotes"):
         jobs.coin_bars_stream(spark, folder, f"{root}/bars", f"{root}/cp", at=AT, files_per_batch=1)
-    got = read_current(spark, f"{root}/bars").select("coin_id", "window_start", "open", "high", "low", "close", "quotes")
+    got = spark.read.parquet(f"{root}/bars").select("coin_id", "window_start", "open", "high", "low", "close", "quotes")
     q = crypto.cleaned_quotes(spark, src, AT).withColumn("window_start", F.window("last_updated", "1 hour").start)
     want = crypto.ohlc(q, ["coin_id", "window_start"])
     assert _rows(got) == _rows(want)
@@ -80,7 +79,7 @@ def test_stream_arrivals_final_counts(spark):
     root = work_dir(spark, "st-arrivals")
     for folder in _landings(spark, src, "landed_objects"):
         jobs.arrival_monitor_stream(spark, folder, f"{root}/c", f"{root}/cp", files_per_batch=1)
-    got = {(r[0], r[1]): tuple(r[2:]) for r in read_current(spark, f"{root}/c").collect()}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in spark.read.parquet(f"{root}/c").collect()}
     raw = read_raw(spark, src, "landed_objects").collect()
     want = {}
     for r in raw:
@@ -96,7 +95,7 @@ def test_stream_keyword_windows_equals_batch(spark):
     root = work_dir(spark, "st-kw")
     for folder in _landings(spark, src, "news_responses"):
         jobs.keyword_windows_stream(spark, folder, f"{root}/w", f"{root}/cp", files_per_batch=1)
-    got = read_current(spark, f"{root}/w")
+    got = spark.read.parquet(f"{root}/w").select("window_start", "keyword", "articles")
     env = read_raw(spark, src, "news_responses")
     a = news.articles(env).where(news.keep_article())
     words = a.select(news.published_at().alias("p"),
