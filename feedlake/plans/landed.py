@@ -34,6 +34,7 @@ from feedlake.schemas import (
     NEWS_RESPONSES,
 )
 from feedlake.session import run_clock, work_dir
+from feedlake.sources.landing import object_key
 from feedlake.sources.snapshots import write_days
 from feedlake.sources.tables import read_raw
 
@@ -48,8 +49,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     the root folder's name on.
     """
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    keyed = files.select(F.regexp_extract(whole, r"(?:[^/]+/){4}[^/]+$", 0).alias("object_key"), F.col("value").alias("payload"))
+    keyed = files.select(object_key(F.col("_metadata.file_path")).alias("object_key"), F.col("value").alias("payload"))
     return keyed.withColumns({"source": F.split("object_key", "/")[1], "ingestion_date": _day()})
 
 

@@ -156,32 +156,34 @@ def _day_span(start: str, end: str) -> Column:
     return F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
 
 
-def arrivals(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1]) -> DataFrame:
+def arrivals(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1], objects: DataFrame | None = None) -> DataFrame:
     """Per day of the span and expected entity (``weather_<city>`` for each active
     location, ``news``, ``crypto``, ``countries``): objects whose key names the day
-    and whose entity segment is exactly the entity."""
+    and whose entity segment is exactly the entity. ``objects`` (default: the landed
+    objects) is any table with an ``object_key``."""
     cities = read_raw(spark, source_dir, "locations").where(F.col("active")).select(
         F.concat(F.lit("weather_"), F.col("city")).alias("entity"))
     feeds = spark.createDataFrame([("news",), ("crypto",), ("countries",)], "entity string")
     grid = cities.unionByName(feeds).select(
         "entity", F.explode(F.transform(_day_span(start, end), lambda d: F.date_format(d, "yyyy-MM-dd"))).alias("ingestion_date"))
-    keys = _objects(spark, source_dir).select(
+    keys = (_objects(spark, source_dir) if objects is None else objects).select(
         "object_key", F.split("object_key", "/").getItem(2).alias("entity"),
         F.explode(F.array_distinct(F.regexp_extract_all("object_key", F.lit(r"(\d{4}-\d{2}-\d{2})"), 1))).alias("ingestion_date"))
     return grid.join(keys, ["entity", "ingestion_date"], "left")
 
 
 def audit_raw_arrivals(spark: SparkSession, source_dir: str, start: str = SPAN[0],
-                       end: str = SPAN[1]) -> DataFrame:
+                       end: str = SPAN[1], objects: DataFrame | None = None) -> DataFrame:
     """For each day of the span and expected entity: objects arrived and whether it
     is missing.
 
     Also writes the arrived object keys per day and a day status table in which a
     day with no arrivals at all is marked failed (and logged as an error), so one
-    empty day fails without hiding the report of every other day. Use
-    ``require_arrivals`` to stop a single day's run instead.
+    empty day fails without hiding the report of every other day. The audit of a single
+    day raises an error when the day is empty. To audit a folder, pass what
+    ``sources.landing.stored_objects`` lists in it as ``objects``.
     """
-    found = arrivals(spark, source_dir, start, end).cache()
+    found = arrivals(spark, source_dir, start, end, objects).cache()
     listing = found.where(F.col("object_key").isNotNull()).select("ingestion_date", "entity", "object_key")
     write_days(listing, work_dir(spark, "arrival_listing"), name="arrival_listing")
     counts = found.groupBy("ingestion_date", "entity").agg(F.count("object_key").alias("arrived")).cache()
@@ -190,6 +192,8 @@ def audit_raw_arrivals(spark: SparkSession, source_dir: str, start: str = SPAN[0
     target = work_dir(spark, "arrival_status")
     status.write.parquet(target)
     failed = spark.read.parquet(target).where(F.col("failed")).select("ingestion_date").collect()
+    if failed and start == end:
+        raise RuntimeError(f"no raw objects arrived for {start}")
     if failed:
         log.error("no raw objects arrived for %s", sorted(r[0] for r in failed))
     return counts.withColumn("missing", F.col("arrived") == 0)
@@ -256,9 +260,9 @@ def exact_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every landed payload in a raw zone partitioned by day, source and entity
-    (a rerun replaces that day's objects) and return what the zone holds per
-    source, entity and day."""
+    """Store every landed payload in a raw zone partitioned by source and day
+    (a rerun replaces that day's objects of its sources) and return what the zone holds
+    per source, entity and day."""
     root = work_dir(spark, "raw_zone")
     objects = _objects(spark, source_dir).select(
         "object_key", "source", F.split("object_key", "/").getItem(2).alias("entity"),
@@ -266,4 +270,3 @@ def land_raw_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     land_raw(objects, root)
     return (read_landed(spark, root).groupBy("source", "entity", "ingestion_date")
             .agg(F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").alias("bytes")))
-

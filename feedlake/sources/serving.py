@@ -13,6 +13,7 @@ table partitioned by day, for environments without a database.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.operators.sizing import balanced_for_write
+from feedlake.sources.snapshots import write_days
 
 S, L, D, I, B, TS = (T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(),
                      T.BooleanType(), T.TimestampType())
@@ -122,18 +124,27 @@ class Sink:
     def append(self, df: DataFrame, table: str) -> None:
         raise NotImplementedError
 
+    def replace_days(self, df: DataFrame, table: str, days: Sequence[str]) -> None:
+        """Put the rows of ``df`` in place of all rows of ``days``."""
+        raise NotImplementedError
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         raise NotImplementedError
 
 
 @dataclass
 class JdbcSink(Sink):
-    """Serving tables in a relational database reached over JDBC."""
+    """Serving tables in a relational database reached over JDBC.
+
+    Spark cannot delete over JDBC, so replacing days needs ``execute``, which runs one SQL
+    statement in the database. A replacement that stops midway has to be repeated.
+    """
 
     url: str
     properties: dict = field(default_factory=dict)
     batch_size: int = 10_000
     num_partitions: int | None = None
+    execute: Callable[[str], object] | None = None
 
     def day_counts(self, spark, table):
         q = f"(SELECT ingestion_date, COUNT(*) AS n FROM {table} GROUP BY ingestion_date) AS c"
@@ -142,6 +153,13 @@ class JdbcSink(Sink):
     def append(self, df, table):
         append_jdbc(df, self.url, table, self.properties, self.batch_size, self.num_partitions)
 
+    def replace_days(self, df, table, days):
+        if self.execute is None:
+            raise ValueError("replacing days needs a function that executes SQL in the database")
+        quoted = ", ".join("'" + day.replace("'", "''") + "'" for day in days)
+        self.execute(f"DELETE FROM {table} WHERE ingestion_date IN ({quoted})")
+        self.append(df, table)
+
     def read(self, spark, table):
         return spark.read.jdbc(self.url, table, properties=self.properties)
 
@@ -182,6 +200,9 @@ class TableSink(Sink):
         balanced_for_write(df, "ingestion_date").write.mode("append").partitionBy("ingestion_date").parquet(
             self._path(table))
 
+    def replace_days(self, df, table, days):
+        write_days(df, self._path(table), days, name=f"serving_{table}")
+
     def read(self, spark, table):
         schema = serving_schema(table)
         return (spark.read.schema(schema).option("basePath", self._path(table))
