@@ -70,6 +70,10 @@ class WordEncoder:
         self.fits: dict[int, bool] = {}
         self.known = dict(self.fixed)
 
+    def forget(self) -> None:
+        """Let go of what was remembered; an idle worker then holds just the vocabulary."""
+        self.fits, self.known = {}, dict(self.fixed)
+
     def merge(self, word: str) -> list[int]:
         """Exact encoding of one word: always join the leftmost pair of the lowest rank."""
         parts, rank_of, never = [*word.removesuffix(END)], self.ranks.get, len(self.ranks)
@@ -178,15 +182,18 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text") -> Da
 
     def run(batches):
         words = encoder(tokenizer_json)
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index(text))
-            for first, last in slices(utf8(column)[1]):
-                part = batch.slice(first, last - first)
-                texts = [t or "" for t in column.slice(first, last - first).to_pylist()]
-                ids, decoded = words.encode(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                    names=[*part.schema.names, "token_ids", "decoded"])
+        try:
+            for batch in batches:
+                column = batch.column(batch.schema.get_field_index(text))
+                for first, last in slices(utf8(column)[1]):
+                    part = batch.slice(first, last - first)
+                    texts = [t or "" for t in column.slice(first, last - first).to_pylist()]
+                    ids, decoded = words.encode(texts)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                        names=[*part.schema.names, "token_ids", "decoded"])
+        finally:
+            words.forget()
 
     return kept.mapInArrow(run, schema)
 
