@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlake.session import work_dir
+
 
 def _tied_to_smallest(links: DataFrame) -> DataFrame:
     """Link the ``dst`` of every row to the smallest ``dst`` of its ``src``, or to ``src`` if smaller."""
@@ -12,6 +14,13 @@ def _tied_to_smallest(links: DataFrame) -> DataFrame:
     return links.join(smallest, "src").select("src", "dst", F.least("src", "low").alias("low"))
 
 
+def _written(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """``links`` written to shared storage and read back, and a digest of its rows taken while writing."""
+    path, seen = work_dir(links.sparkSession, "component-links"), Observation("component-links")
+    links.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("hash")).write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path), (seen.get.get("n", 0), seen.get.get("hash"))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """(``node``, ``root``) of every node on an edge; the root is the smallest node of its component.
 
@@ -19,17 +28,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     neighbours of every node, and then the node itself, to its smallest neighbour. Paths
     halve from round to round, so a chain of any length takes a number of rounds that
     grows with the logarithm of its length. Rounds end when the links no longer change.
-    Every round is checkpointed to shared storage.
+    Every round is written to shared storage, so a lost executor costs one round at most.
     """
-    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src > dst").distinct()
-    before = None
+    links, before = _written(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src > dst").distinct())
     while True:
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         outer = _tied_to_smallest(both).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
         tied = _tied_to_smallest(outer)
-        links = (tied.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-                 .unionByName(tied.select("src", F.col("low").alias("dst"))).where("src > dst").distinct().checkpoint())
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        links, now = _written(tied.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                              .unionByName(tied.select("src", F.col("low").alias("dst"))).where("src > dst").distinct())
         if now == before:
             roots = links.select(F.col("src").alias("node"), F.col("dst").alias("root"))
             return roots.unionByName(links.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct())

@@ -5,14 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_fanout(df: DataFrame) -> DataFrame:
-    """Deal rows out evenly before a step that multiplies them (exploding arrays).
-
-    The compact rows are moved, which is far cheaper than moving what they expand to.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def balanced_for_write(df: DataFrame, *cols: str) -> DataFrame:
     """Rebalance rows by ``cols`` before a partitioned write, so each partition folder
     gets a few right-sized files instead of one small file per task.

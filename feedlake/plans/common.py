@@ -16,14 +16,14 @@ log = logging.getLogger("feedlake")
 
 def write_snapshot(spark: SparkSession, cleaned: DataFrame, target: str, schema: T.StructType,
                    dataset: str, source: DataFrame,
-                   report_by: Sequence[str] = ()) -> DataFrame:
+                   report_by: Sequence[str] = (), dealt: bool = False) -> DataFrame:
     """Write ``cleaned`` as day partitions of ``target``, log the kept-row report
     and return the snapshot read back.
 
     Every day of ``source`` is replaced, also one of which no row is kept, and the
-    report counts these days only."""
+    report counts these days only. ``dealt`` says that rows of a day lie together already."""
     days = sorted(r[0] for r in source.select("ingestion_date").distinct().collect() if r[0])
-    report = write_days(cleaned.select(*schema.fieldNames()), target, days, name=dataset)
+    report = write_days(cleaned.select(*schema.fieldNames()), target, days, name=dataset, dealt=dealt)
     log.info("%s: %d rows kept over %d days", dataset, report["rows"], len(report["days"]))
     out = read_days(spark, target, schema)
     if report_by:

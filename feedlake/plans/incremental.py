@@ -19,7 +19,7 @@ from feedlake.functions import utc_date
 from feedlake.operators.compare import compare_rows
 from feedlake.operators.reshape import union_all
 from feedlake.plans.common import log
-from feedlake.plans.serving import DATASETS, cleaned_datasets
+from feedlake.plans.serving import DATASETS, DEALT_BY_DAY, cleaned_datasets
 from feedlake.schemas import CLEAN_TABLES
 from feedlake.session import run_clock, work_dir
 from feedlake.sources.merge import stored_table
@@ -55,7 +55,7 @@ def refresh_dataset(name: str, raw: DataFrame, root: str, sink: Sink, at: dateti
     cleaned = DATASETS[name][1](raw.where(F.col(DAY_COL).isin(changed)), at, [LANDED_AT[name]]).withColumn(LANDED_ON, landed_on)
     snapshot = f"{root}/cleaned/{name}"
     schema = T.StructType([*CLEAN_TABLES[name].fields, T.StructField(LANDED_ON, T.StringType())])
-    write_days(cleaned.select(*schema.fieldNames()), snapshot, changed, name=name)
+    write_days(cleaned.select(*schema.fieldNames()), snapshot, changed, name=name, dealt=name in DEALT_BY_DAY)
     rows = spark.read.schema(schema).parquet(snapshot).where(F.col(DAY_COL).isin(changed))
     fits = within_limits(name)
     sink.replace_days(conform(rows.where(fits).select(*CLEAN_TABLES[name].fieldNames()), name), name, changed)

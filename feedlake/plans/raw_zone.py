@@ -68,13 +68,14 @@ def validate_landed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every landed object and write the unusable ones to a quarantine table
     (partitioned by day) before any transform reads them; returns the
     classification of all objects."""
-    objects = _objects(spark, source_dir)
     status = payload_status(F.col("payload"), _expected_root()).alias("status")
-    # The quarantine keeps the payload text; it is written from the same scan, no join.
-    bad = objects.select("object_key", "source", "ingestion_date", "payload", status).where(
-        F.col("status") != "ok")
-    write_days(bad, work_dir(spark, "raw_quarantine"), name="raw_quarantine")
-    return classify_payloads(objects)
+    # One scan parses each payload once; only unusable ones keep their text.
+    found = _objects(spark, source_dir).select("object_key", "source", "ingestion_date", "payload", status)
+    target = work_dir(spark, "payload_status")
+    found.withColumn("payload", F.when(F.col("status") != "ok", F.col("payload"))).write.parquet(target)
+    found = spark.read.schema(found.schema).parquet(target)
+    write_days(found.where(F.col("status") != "ok"), work_dir(spark, "raw_quarantine"), name="raw_quarantine")
+    return found.drop("payload")
 
 
 def _quarantine(spark: SparkSession, rows: DataFrame, name: str) -> None:

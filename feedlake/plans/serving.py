@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,9 @@ DATASETS = {
     "countries": ("country_records", countries.clean_countries),
 }
 
+#: Datasets whose cleaning leaves the rows of a day together.
+DEALT_BY_DAY = {"weather"}
+
 
 def cleaned_datasets(spark: SparkSession, source_dir: str, at: datetime | None = None,
                      days: Sequence[str] | None = None) -> dict[str, DataFrame]:
@@ -66,37 +68,27 @@ def publish(spark: SparkSession, cleaned: dict[str, DataFrame], sink: Sink,
             quarantine_root: str | None = None) -> DataFrame:
     """Load cleaned rows into the serving tables; returns rows now loaded and rows
     rejected per table and day."""
-    conformed = {t: conform(df, t).withColumn("_ok", within_limits(t)) for t, df in cleaned.items()}
+    conformed = {t: conform(df, t) for t, df in cleaned.items()}
     report = []
     for table, rows in conformed.items():
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        fits = within_limits(table)
+        # Reads just the day and the limited texts. Days are few, however many rows they hold.
+        per_day = {r[0]: (r[1], r[2]) for r in rows.groupBy(DAY_COL).agg(F.count_if(fits), F.count_if(~fits)).collect()}
         existing = sink.day_counts(spark, table)
-        if existing:
-            # Some days are already there: compare each day's loadable rows with them.
-            per_day = {r[0]: (r[1], r[2]) for r in rows.groupBy(DAY_COL).agg(
-                F.count(F.when(F.col("_ok"), 1)), F.count(F.when(~F.col("_ok"), 1))).collect()}
-            partial = sorted(d for d, (n, _) in per_day.items() if existing.get(d, 0) not in (0, n))
-            if partial:
-                rows.unpersist()
-                raise RuntimeError(f"serving table {table} holds a partial load for {partial}; "
-                                   "remove those days in the database and rerun")
-            to_load = sorted(d for d, (n, _) in per_day.items() if n > 0 and existing.get(d, 0) == 0)
-            loadable = rows.where(F.col("_ok") & F.col(DAY_COL).isin(to_load)) if to_load else None
-        else:
-            # An empty table cannot hold a partial day: load everything in one pass.
-            loadable = rows.where(F.col("_ok"))
-        if loadable is not None:
-            sink.append(loadable.drop("_ok"), table)
-        rejected_rows = rows.where(~F.col("_ok")).drop("_ok")
-        rejected = {r[0]: r[1] for r in rejected_rows.groupBy(DAY_COL).count().collect()}
+        partial = sorted(d for d, (n, _) in per_day.items() if existing.get(d, 0) not in (0, n))
+        if partial:
+            raise RuntimeError(f"serving table {table} holds a partial load for {partial}; "
+                               "remove those days in the database and rerun")
+        to_load = sorted(d for d, (n, _) in per_day.items() if n and d not in existing)
+        if to_load:
+            sink.append(rows.where(fits & F.col(DAY_COL).isin(to_load)), table)
+        rejected = [d for d, (_, n) in per_day.items() if n]
         if quarantine_root is not None and rejected:
             # Replaces the rejected rows of every day that has some.
-            write_days(rejected_rows, f"{quarantine_root}/{table}", name=f"{table}_rejected")
-        days = {r[0] for r in rows.select(DAY_COL).distinct().collect()}
+            write_days(rows.where(~fits & F.col(DAY_COL).isin(rejected)), f"{quarantine_root}/{table}", name=f"{table}_rejected")
         after = sink.day_counts(spark, table)
-        report += [(table, d, after.get(d, 0), rejected.get(d, 0)) for d in sorted(days)]
-        log.info("%s: %d days published", table, len(days))
-        rows.unpersist()
+        report += [(table, d, after.get(d, 0), n) for d, (_, n) in sorted(per_day.items())]
+        log.info("%s: %d days published", table, len(per_day))
     return spark.createDataFrame(report, "table_name string, ingestion_date string, rows bigint, rejected bigint")
 
 
@@ -142,7 +134,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, day: str | None = None,
         raw_rows[name] = raw.count()
         target = f"{root}/cleaned/{name}"
         cleaned_rows[name] = write_days(clean(raw, at).select(*CLEAN_TABLES[name].fieldNames()),
-                                        target, days=[day], name=name)["rows"]
+                                        target, days=[day], name=name, dealt=name in DEALT_BY_DAY)["rows"]
         snapshots[name] = read_days(spark, target, CLEAN_TABLES[name], day)
     publish(spark, snapshots, sink, f"{root}/serving/_rejected")
     report = []
@@ -174,7 +166,7 @@ def refresh_snapshots(spark: SparkSession, source_dir: str, root: str, at: datet
         if not pending:
             continue
         cleaned = clean(raw.where(F.col(DAY_COL).isin(pending)), at)
-        write_days(cleaned.select(*CLEAN_TABLES[name].fieldNames()), f"{root}/{name}", days=pending, name=name)
+        write_days(cleaned.select(*CLEAN_TABLES[name].fieldNames()), f"{root}/{name}", days=pending, name=name, dealt=name in DEALT_BY_DAY)
         spark.createDataFrame([(name, d) for d in pending], "dataset string, day string").write.mode(
             "append").parquet(progress)
         written[name] = pending

@@ -26,7 +26,7 @@ from feedlake.functions import (
     weather_label,
 )
 from feedlake.operators.latest import latest_by_key
-from feedlake.operators.sizing import spread_for_fanout
+from feedlake.operators.sizing import balanced_for_write
 from feedlake.operators.reshape import unnest_parallel
 from feedlake.operators.rules import first_failing, lower_bound, open_range, required
 from feedlake.plans.common import stamp, write_snapshot
@@ -50,8 +50,11 @@ def forecast_positions(docs: DataFrame) -> DataFrame:
     As many positions as the longest of the three arrays; a shorter array gives
     null past its end and a null array gives no positions. Carries the document's
     ``fetch_id``, ``fetched_at`` and the 1-based ``position``.
+
+    The compact documents are dealt to tasks by day, so that the rows they make, up to 168
+    each, can be written by day without another shuffle.
     """
-    docs = spread_for_fanout(docs.select(*_DOC_COLS, "hourly"))
+    docs = balanced_for_write(docs.select(*_DOC_COLS, "hourly"), "ingestion_date")
     rows = unnest_parallel(docs, _HOURLY, keep=_DOC_COLS, position="position")
     cw = F.col("current_weather")
     return rows.select(
@@ -115,7 +118,7 @@ def clean_weather_job(spark: SparkSession, source_dir: str, at: datetime | None
     raw = _docs(spark, source_dir)
     cleaned = clean_weather(raw, at)
     target = target or work_dir(spark, "weather")
-    return write_snapshot(spark, cleaned, target, CLEAN_WEATHER, "weather", raw, report_by=["city"])
+    return write_snapshot(spark, cleaned, target, CLEAN_WEATHER, "weather", raw, report_by=["city"], dealt=True)
 
 
 def cleaned_hours(spark: SparkSession, source_dir: str, at: datetime | None = None) -> DataFrame:

@@ -23,16 +23,17 @@ def _day_path(table_path: str, day: str) -> str:
 
 
 def write_days(df: DataFrame, table_path: str, days: Iterable[str] | None = None,
-               name: str = "snapshot") -> dict:
+               name: str = "snapshot", dealt: bool = False) -> dict:
     """Replace the day partitions of ``table_path`` with the rows of ``df``.
 
     Every day present in ``df`` is replaced. Days listed in ``days`` that have no
     rows are emptied, so an empty rerun clears its day; other days are untouched.
+    Rows are first dealt to tasks by day, unless they are ``dealt`` that way already.
     The rows are counted while they are written (one pass, no second action) and
     the counts are returned as ``{"rows": n, "days": [...]}``.
     """
     obs = Observation(name)
-    observed = balanced_for_write(df, DAY_COL).observe(
+    observed = (df if dealt else balanced_for_write(df, DAY_COL)).observe(
         obs, F.count(F.lit(1)).alias("rows"), F.collect_set(DAY_COL).alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COL).parquet(table_path))

@@ -68,9 +68,9 @@ def test_land_raw_keeps_payloads_and_replaces_days(spark):
     land_raw(_objects(spark, rows), root)
     back = {r["object_key"]: (r["entity"], r["payload"]) for r in read_landed(spark, root).collect()}
     assert back == {k: (k.split("/")[2], p) for k, _, p in rows}
-    land_raw(_objects(spark, rows[2:3]), root)
+    land_raw(_objects(spark, rows[:1]), root)
     keys = sorted(r[0] for r in read_landed(spark, root).select("object_key").collect())
-    assert keys == [rows[2][0], rows[3][0]]
+    assert keys == sorted([rows[0][0], rows[2][0], rows[3][0]])
 
 
 def test_land_raw_keeps_entities_with_special_characters(spark, tmp_path):
