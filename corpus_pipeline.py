@@ -16,10 +16,19 @@ from feedlake.llm.tables import stored, table
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+#: Holds a document's whole row while an operator works on it, so that no column clashes with the operator's own.
+ROW = "_row"
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Just the ``columns`` that an operator needs, and the whole row in one more."""
+    return docs.select(*columns, F.struct(*docs.columns).alias(ROW))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop texts that are in none of the corpus languages."""
-    known = langid.predict_language(docs, langid.fit_on_documents(docs))
-    return known.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    known = langid.predict_language(packed(docs, "text"), langid.fit_on_documents(docs))
+    return known.where((F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(f"{ROW}.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -28,24 +37,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     Rows are numbered in the order of their ids, so repeated and missing ids tell rows apart too.
     """
     order = ["doc_id", F.xxhash64("text")]
-    rows = stored(docs.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    copies = near_copies.near_copy_classes(rows, "_row").where("class_id < doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    rows = stored(packed(docs.repartitionByRange(*order).sortWithinPartitions(*order), "text")
+                  .withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_copies.near_copy_classes(rows, "number").where("class_id < doc_id").select(F.col("doc_id").alias("number"))
+    return rows.join(copies, "number", "left_anti").select(f"{ROW}.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a null text becomes empty."""
-    carry = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cut = repeats.remove_repeats(packed(docs, "doc_id", "text"), whole_characters=True, carry=(ROW,))
     text = F.col("kept").cast("string")
-    return (repeats.remove_repeats(docs, whole_characters=True, carry=carry)
-            .withColumns({"text": text, "n_chars": F.length(text).cast("bigint")}).select(docs.columns))
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return cut.select(*[changed.get(c, F.col(ROW)[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold too much of the benchmark."""
     windows = decontaminate.benchmark_windows(table(spark, source_dir, "benchmark"))
-    return decontaminate.match_benchmark(docs, windows).where(~decontaminate.contaminated()).select(docs.columns)
+    return decontaminate.match_benchmark(packed(docs, "text"), windows).where(~decontaminate.contaminated()).select(f"{ROW}.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
