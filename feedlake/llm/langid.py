@@ -22,7 +22,7 @@ from feedlake.llm.text import slices, utf8
 BITS = 14
 LENGTHS = (1, 2, 3, 4)
 #: Bound on the labelled texts the classifier is fitted on, for each language.
-SAMPLE_PER_LANGUAGE = 300
+SAMPLE_PER_LANGUAGE = 600
 LANDMARKS = 256
 RIDGE = 1e-2
 #: Texts whose n-grams are laid out at a time; each takes 64 KB, however short it is.
@@ -53,20 +53,26 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(marks: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE
+def _unit(bits: np.ndarray) -> np.ndarray:
+    """Presence rows of length one from packed ones."""
+    marks = np.unpackbits(bits, axis=1).astype(np.float32)
+    return np.divide(marks, np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1)), out=marks)
+
+
+def fit(bits: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE
         ) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(languages, weights, biases) from presence rows, which are overwritten, and their languages.
+    """(languages, weights, biases) from packed presence rows and their languages.
 
     ``unit(presence) @ weights + biases`` is what kernel ridge regression on the Nystrom
     features gives for each language against the rest.
     """
     languages = sorted(set(labels))
-    unit = np.divide(marks, np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1)), out=marks)  # the largest array here; no copy
-    chosen = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
+    chosen = _unit(bits[np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int)])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     project = chosen.T @ (vectors[:, good] / np.sqrt(values[good]))
-    features = unit @ project
+    # Unpacked rows are 32 times larger, so only a few are at a time; their features are small.
+    features = np.concatenate([_unit(bits[i:i + ROWS]) @ project for i in range(0, len(bits), ROWS)])
     target = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     share = np.array([labels.count(x) for x in labels], float)
     weight = (1 / share / len(languages))[:, None]
@@ -80,9 +86,9 @@ def fit(marks: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
 
 def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str,
                     per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
-    """Presence rows of a fixed, bounded choice of labelled texts of each language."""
+    """Packed presence rows of a fixed, bounded choice of labelled texts of each language."""
     order = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = (docs.select(F.xxhash64(F.col(doc_id)).alias("draw"), F.substring(text, 1, 1 << 30).alias("text"),
+    rows = (docs.select(F.xxhash64(F.col(doc_id)).alias("draw"), F.col(text).alias("text"),
                         F.col(lang).alias("lang")).dropna()
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
             .select("lang", "draw", "text"))
@@ -97,8 +103,7 @@ def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str,
 
     found = sorted(rows.mapInArrow(pack, "lang string, draw bigint, bits binary").collect(),
                    key=lambda r: (r["draw"], r["lang"], bytes(r["bits"])))
-    bits = np.frombuffer(b"".join(r["bits"] for r in found), np.uint8).reshape(len(found), -1)
-    return np.unpackbits(bits, axis=1).astype(np.float32), [r["lang"] for r in found]
+    return np.frombuffer(b"".join(r["bits"] for r in found), np.uint8).reshape(len(found), -1 if found else 1), [r["lang"] for r in found]
 
 
 def predict_language(docs: DataFrame, model, text: str = "text") -> DataFrame:
@@ -139,8 +144,8 @@ def fold(doc_id: str, folds: int) -> Column:
 
 def fit_on_documents(docs: DataFrame):
     """A model fitted on the labelled documents outside the held-out fold."""
-    marks, labels = labelled_sample(docs.where(fold("doc_id", 4) != 2), "doc_id", "text", "lang")
-    return fit(marks, labels) if labels else ([], None, None)
+    bits, labels = labelled_sample(docs.where(fold("doc_id", 4) != 2), "doc_id", "text", "lang")
+    return fit(bits, labels) if labels else ([], None, None)
 
 
 def language_report(spark: SparkSession, source_dir: str) -> DataFrame:
