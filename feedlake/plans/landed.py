@@ -104,13 +104,18 @@ def clean_landed(objects: DataFrame, at: datetime, target: str) -> DataFrame:
     """Clean landed ``objects`` (``object_key``, ``source``, ``ingestion_date``, ``payload``).
 
     Writes one snapshot table per dataset under ``target``, replacing only the days read,
-    and the unusable payloads with their reason to ``target``/quarantine. Snapshots carry the
+    and the unusable payloads with their reason to ``target``/quarantine, those whose key names
+    no day under the day ``unknown``. Snapshots carry the
     ``object_key`` of each row beside the cleaned columns. Returns one row per cleaned row.
     """
     spark, target = objects.sparkSession, target.rstrip("/")
+    undated = _day() == ""
+    reason = F.when(undated, "no_day").otherwise(F.col("status"))
+    day = F.when(undated, "unknown").otherwise(F.col("ingestion_date"))
+    bad = classify_payloads(objects).where(reason != "ok").select("object_key", "source", day.alias("ingestion_date"), reason.alias("reason"))
+    objects = objects.where(~undated)
     days = [r[0] for r in objects.select(_day()).distinct().collect()]
-    write_days(classify_payloads(objects).where("status != 'ok'").select("object_key", "source", "ingestion_date", F.col("status").alias("reason")),
-               f"{target}/quarantine", days, name="landed_quarantine")
+    write_days(bad, f"{target}/quarantine", days, name="landed_quarantine")
     # Text that is no whole JSON value, or has another root, reads as null and gives no rows.
     parts = []
     for dataset, (source, clean, schema, (entity, label, event_time, value)) in FEEDS.items():

@@ -145,30 +145,31 @@ def daily_refresh(spark: SparkSession, source_dir: str, day: str | None = None,
 
 
 def refresh_snapshots(spark: SparkSession, source_dir: str, root: str, at: datetime | None = None,
-                      days: Iterable[str] | None = None, datasets: Sequence[str] = tuple(DATASETS)) -> dict:
+                      days: Iterable[str] | None = None, datasets: Sequence[str] = tuple(DATASETS), group: int = 15) -> dict:
     """Clean and write the day snapshots of ``datasets`` under ``root``, resumably.
 
-    Finished days are recorded in ``root/_progress`` after their snapshot is
-    written. A rerun after a stop skips finished days and rewrites every other day
+    Days are written in groups of ``group`` and recorded in ``root/_progress`` after
+    each, so a stop costs one group. A rerun after a stop skips finished days and rewrites every other day
     whole, so a day left half-written is replaced and no row is doubled. Returns
     the days written per dataset.
     """
     at = run_clock(spark, at)
-    progress = f"{root}/_progress"
+    progress, chosen = f"{root}/_progress", None if days is None else set(days)
     done = _finished(spark, progress)
     written = {}
     for name in datasets:
         raw_name, clean = DATASETS[name]
         raw = read_raw(spark, source_dir, raw_name)
         all_days = sorted(r[0] for r in raw.select(DAY_COL).distinct().collect())
-        wanted = all_days if days is None else sorted(set(days) & set(all_days))
+        wanted = all_days if chosen is None else sorted(chosen & set(all_days))
         pending = [d for d in wanted if (name, d) not in done]
         if not pending:
             continue
-        cleaned = clean(raw.where(F.col(DAY_COL).isin(pending)), at)
-        write_days(cleaned.select(*CLEAN_TABLES[name].fieldNames()), f"{root}/{name}", days=pending, name=name, dealt=name in DEALT_BY_DAY)
-        spark.createDataFrame([(name, d) for d in pending], "dataset string, day string").write.mode(
-            "append").parquet(progress)
+        for first in range(0, len(pending), group):
+            days = pending[first:first + group]
+            cleaned = clean(raw.where(F.col(DAY_COL).isin(days)), at)
+            write_days(cleaned.select(*CLEAN_TABLES[name].fieldNames()), f"{root}/{name}", days=days, name=name, dealt=name in DEALT_BY_DAY)
+            spark.createDataFrame([(name, d) for d in days], "dataset string, day string").write.mode("append").parquet(progress)
         written[name] = pending
     return written
 

@@ -30,6 +30,9 @@ def test_files_become_cleaned_rows_and_bad_payloads_are_set_aside(spark, tmp_pat
     _file(tmp_path, "News", "news", json.dumps(NEWS))
     _file(tmp_path, "Crypto", "crypto", json.dumps(COINS))
     _file(tmp_path, "Countries", "countries", json.dumps(COUNTRIES))
+    undated = tmp_path / "raw-data" / "News" / "news" / "today"
+    undated.mkdir()
+    (undated / "part-1.json").write_text(json.dumps(NEWS))
     objects = read_json_files(spark, str(tmp_path / "raw-data"))
     target = str(tmp_path / "clean")
     for _ in range(2):  # a second run replaces the days of the first
@@ -41,7 +44,8 @@ def test_files_become_cleaned_rows_and_bad_payloads_are_set_aside(spark, tmp_pat
             ("countries", "Aland", "State of Aland", None, 7.0)}
     assert spark.read.parquet(f"{target}/weather").count() == 1
     bad = spark.read.parquet(f"{target}/quarantine").collect()
-    assert [(r["object_key"], r["reason"]) for r in bad] == [(f"raw-data/Weathers/weather_Rome/{DAY}/part-1.json", "malformed")]
+    assert {(r["object_key"], r["reason"], str(r["ingestion_date"])) for r in bad} == {
+        (f"raw-data/Weathers/weather_Rome/{DAY}/part-1.json", "malformed", DAY), ("raw-data/News/news/today/part-1.json", "no_day", "unknown")}
 
 
 def test_forecast_skill_compares_with_the_final_forecast(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from table_checks import AT, data_dir
 from feedlake.plans import countries, news, overview, profile, serving, weather
 from feedlake.plans.coin_index import coin_risk, market_index
+from feedlake.plans.pickup import source_pickup
 from feedlake.sources.tables import read_raw
 
 
@@ -100,3 +101,14 @@ def test_risk_equals_comparing_all_pairs_of_days(spark):
         want = (len(own), own[at[-1]] / own[at[0]] - 1, statistics.stdev(ret.values()) if len(ret) > 1 else None, 1 - left, peak, trough,
                 statistics.linear_regression(*zip(*both)).slope if len(both) >= 10 else None)
         assert [pytest.approx(w) if isinstance(w, float) else w for w in want] == list(got[coin]), coin
+
+
+def test_followers_join_a_story_after_its_leader(spark):
+    """Made-up stories: ``b`` and ``c`` tie to lead the third, and one has a single known source."""
+    at = lambda minute: f"2026-03-01 10:{minute:02d}:00"
+    rows = [("1", 1, "a", at(0)), ("2", 1, "b", at(10)), ("3", 1, "b", at(5)), ("4", 2, "a", at(1)), ("5", 2, "b", at(2)), ("6", 2, "a", at(9)),
+            ("7", 3, "c", at(3)), ("8", 3, "b", at(3)), ("9", 4, "a", at(0)), ("10", 4, None, at(1)), ("11", 4, "d", None)]
+    made = spark.createDataFrame(rows, "article_id string, cluster_id int, source string, published_at string").withColumn(
+        "published_at", F.col("published_at").cast("timestamp"))
+    got = source_pickup(made.drop("cluster_id"), made.select("article_id", "cluster_id"))
+    assert {tuple(r) for r in got.collect()} == {("a", "b", 2, 3.0), ("b", "c", 1, 0.0)}

@@ -84,3 +84,19 @@ def test_resumable_refresh_skips_finished_days(spark):
     assert all(v == ["2026-03-01", "2026-03-02"] for v in first.values() if v)
     second = serving.refresh_snapshots(spark, src, root, AT)
     assert all("2026-03-01" not in days for days in second.values())
+
+
+def test_a_stop_costs_one_group_of_days(spark, monkeypatch):
+    src, root = data_dir("odd"), work_dir(spark, "groups-test")
+    days, write = [f"2026-03-{d:02d}" for d in range(1, 8)], serving.write_days
+
+    def stopping(df, table, days, **more):
+        if "2026-03-07" in days:
+            raise RuntimeError("stopped")
+        return write(df, table, days, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(serving, "write_days", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            serving.refresh_snapshots(spark, src, root, AT, days, ["crypto"], group=3)
+    assert serving.refresh_snapshots(spark, src, root, AT, days, ["crypto"], group=3) == {"crypto": ["2026-03-07"]}
