@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.quantiles import exact_percentiles
 from feedlake.plans.news import current_articles, news_duplicate_clusters
+from feedlake.session import work_dir
 
 
 def source_pickup(articles: DataFrame, stories: DataFrame) -> DataFrame:
@@ -27,5 +28,13 @@ def source_pickup(articles: DataFrame, stories: DataFrame) -> DataFrame:
 
 
 def news_source_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Leading and following sources over the clusters of near-copy titles."""
-    return source_pickup(current_articles(spark, source_dir), news_duplicate_clusters(spark, source_dir))
+    """Leading and following sources over the clusters of near-copy titles.
+
+    The clustered articles are stored first, since the report reads them several times.
+    """
+    told = (current_articles(spark, source_dir).select("article_id", "source", "published_at")
+            .join(news_duplicate_clusters(spark, source_dir).select("article_id", "cluster_id"), "article_id"))
+    target = work_dir(spark, "stories")
+    told.write.parquet(target)
+    told = spark.read.schema(told.schema).parquet(target)
+    return source_pickup(told.drop("cluster_id"), told.select("article_id", "cluster_id"))

@@ -145,7 +145,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, day: str | None = None,
 
 
 def refresh_snapshots(spark: SparkSession, source_dir: str, root: str, at: datetime | None = None,
-                      days: Iterable[str] | None = None, datasets: Sequence[str] = tuple(DATASETS), group: int = 15) -> dict:
+                      days: Iterable[str] | None = None, datasets: Sequence[str] = tuple(DATASETS), group: int = 30) -> dict:
     """Clean and write the day snapshots of ``datasets`` under ``root``, resumably.
 
     Days are written in groups of ``group`` and recorded in ``root/_progress`` after
