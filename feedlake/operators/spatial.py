@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour search on the sphere with an equi-join grid.
+"""Exact neighbour searches on the sphere with an equi-join grid.
 
 Points and candidates are placed on the unit sphere as 3-D vectors and bucketed in
 cubic cells. A point looks only at the 27 cells around its own. Any candidate
@@ -70,3 +70,21 @@ def nearest_neighbour(points: DataFrame, candidates: DataFrame, point_id: str,
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def neighbours_within(places: DataFrame, place_id: str, latlon: tuple[str, str], max_km: float,
+                      radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Every ordered pair of different places at most ``max_km`` apart: ``place_id``,
+    ``neighbour`` and ``distance_km`` (haversine). Places without a position have none."""
+    # A little wider than the chord of ``max_km``, so rounding never puts a pair two cells apart.
+    side = 2 * math.sin(min(max_km / radius_km, math.pi) / 2) * (1 + 1e-9)
+    lat, lon = latlon
+    known = places.select(place_id, lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    cells = [c.alias(f"_c{i}") for i, c in enumerate(_cells(_unit_vector(lat, lon), side))]
+    index = known.select(F.col(place_id).alias("neighbour"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), *cells)
+    probe = known.select("*", *cells)
+    for c in ("_c0", "_c1", "_c2"):
+        probe = probe.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    distance = haversine_km(F.col(lat), F.col(lon), F.col("_lat"), F.col("_lon"), radius_km)
+    return (probe.join(index, ["_c0", "_c1", "_c2"]).where(F.col(place_id) != F.col("neighbour"))
+            .select(place_id, "neighbour", distance.alias("distance_km")).where(F.col("distance_km") <= max_km))

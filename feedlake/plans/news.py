@@ -9,6 +9,7 @@ recurs in several pages stays in every page.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -256,24 +257,24 @@ def news_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sketches --------------------------------------------------------------------------
 
 def approx_top_keywords(spark: SparkSession, source_dir: str, support: float = 0.01,
-                        tolerance: float = 0.005, capacity: int = 1000) -> DataFrame:
+                        tolerance: float = 0.005, tracked: int = 10_000) -> DataFrame:
     """Each day's heavy-hitter keywords in one pass with bounded error.
 
     With ``n`` keyword occurrences in a day, every keyword seen at least
     ``support * n`` times is listed, none seen fewer than ``(support - tolerance) * n``
     times is, and each estimate is within ``tolerance * n`` of the true count. A
-    Misra-Gries summary of ``capacity`` counters per day and task bounds the error
-    by ``n / (capacity + 1)``, which must not exceed ``tolerance / 2``.
+    sketch that tracks ``tracked`` keywords errs by less than ``3.5 / tracked * n``, which
+    must not exceed ``tolerance / 2``.
     """
-    from feedlake.operators.sketches import heavy_hitters
-
-    if 1.0 / (capacity + 1) > tolerance / 2:
-        raise ValueError("capacity too small for the tolerance")
-    hh = heavy_hitters(keyword_occurrences(spark, source_dir), "ingestion_date", "keyword", capacity)
-    # Listed when the lower bound clears the midpoint of the two support levels.
-    listed = hh.where(F.col("lower") >= (support - tolerance / 2) * F.col("n"))
-    return listed.select("ingestion_date", "keyword",
-                         (F.col("lower") + F.col("max_error") / 2).cast("double").alias("count_estimate"))
+    if 3.5 / tracked > tolerance / 2:
+        raise ValueError("too few tracked keywords for the tolerance")
+    most = math.ceil(1 / (support - tolerance))  # no more keywords than this can be that frequent
+    days = keyword_occurrences(spark, source_dir).groupBy("ingestion_date").agg(
+        F.expr(f"approx_top_k(keyword, {most}, {tracked})").alias("top"), F.count("keyword").alias("n"))
+    # Listed when the estimate clears the midpoint of the two support levels.
+    return (days.select("ingestion_date", "n", F.inline("top").alias("keyword", "c"))
+            .where(F.col("c") >= (support - tolerance / 2) * F.col("n"))
+            .select("ingestion_date", "keyword", F.col("c").cast("double").alias("count_estimate")))
 
 
 # --- near-duplicate titles ---------------------------------------------------------------

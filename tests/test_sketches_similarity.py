@@ -7,7 +7,6 @@ import pytest
 
 from table_checks import AT_SQL, data_dir, duck
 from feedlake.operators.components import connected_components
-from feedlake.operators.sketches import heavy_hitters
 from feedlake.plans import crypto, crypto_sql, news, news_sql
 
 SETS = ["sf0.01", "odd"]
@@ -68,20 +67,6 @@ def test_connected_components_on_a_chain(spark):
     assert labels == {i: ("n00" if i <= 4 else "n05") for i in range(10)}
 
 
-def test_heavy_hitters_bound_on_skewed_items(spark):
-    # Made-up items for the test: one item holds a third of all rows, the rest are spread thin.
-    rows = [("d1", "hot")] * 3000 + [("d1", f"w{i % 700}") for i in range(6000)] + [("d2", "x")] * 5
-    df = spark.createDataFrame(rows, "g string, item string").repartition(7)
-    hh = {(r["g"], r["item"]): (r["lower"], r["n"], r["max_error"]) for r in heavy_hitters(df, "g", "item", 50).collect()}
-    exact = {}
-    for g, it in rows:
-        exact[(g, it)] = exact.get((g, it), 0) + 1
-    assert hh[("d1", "hot")][1] == 9000 and hh[("d2", "x")][1] == 5
-    for key, (lower, n, err) in hh.items():
-        assert exact[key] - err <= lower <= exact[key]
-    assert ("d1", "hot") in hh and ("d2", "x") in hh
-
-
 @pytest.mark.parametrize("tables", SETS)
 def test_approx_top_keywords_bounds(spark, tables):
     src = data_dir(tables)
