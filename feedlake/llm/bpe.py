@@ -14,6 +14,7 @@ import re
 import struct
 import unicodedata
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -76,19 +77,30 @@ class WordEncoder:
 
     def merge(self, word: str) -> list[int]:
         """Exact encoding of one word: always join the leftmost pair of the lowest rank."""
-        parts, rank_of, never = [*word.removesuffix(END)], self.ranks.get, len(self.ranks)
+        parts, rank_of = [*word.removesuffix(END)], self.ranks.get
         if word.endswith(END):
             parts[-1] += END
-        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < never:
-            i = ranks.index(lowest)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank_of((parts[i], parts[i + 1]), never)
-        return [self.ids[p] for p in parts]
+        # Waiting pairs by rank and place; ``before`` and ``after`` link the parts that are left,
+        # so a word of any length takes little more than linear time.
+        n = len(parts)
+        before, after = [*range(-1, n - 1)], [*range(1, n + 1)]
+        waiting = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            if j == n or rank_of((parts[i], parts[j])) != rank:
+                continue  # one of the two has been joined since
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                if (rank := rank_of((parts[i], parts[k]))) is not None:
+                    heappush(waiting, (rank, i))
+            h = before[i]
+            if h >= 0 and (rank := rank_of((parts[h], parts[i]))) is not None:
+                heappush(waiting, (rank, h))
+        return [self.ids[p] for p in parts if p]
 
     def pairs_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each two tokens side by side are what merging makes of their text."""

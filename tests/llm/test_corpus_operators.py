@@ -93,6 +93,19 @@ def test_odd_characters_are_encoded_exactly():
     assert [memoryview(i).cast("I").tolist() for i in ids] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_without_end_are_merged_in_one_go():
+    """Made-up words of 200,000 letters; merging pair by pair over the whole word would take minutes."""
+    from tokenizers import Tokenizer
+
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("etaoinshrdlu", k=200_000)), "ab" * 100_000, "z" * 200_000]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = bpe.encoder(bpe.read_tokenizer())
+    for text in texts:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert memoryview(words.encode([text])[0][0]).cast("I").tolist() == ids == words.merge(text + bpe.END)
+
+
 def test_repeats_are_removed_to_the_byte(docs):
     seen, want = {}, {}
     for i, t in DOCS:
