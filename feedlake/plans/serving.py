@@ -27,7 +27,7 @@ from feedlake.sources.tables import read_raw
 
 #: Dataset name -> (raw table, cleaning transform).
 DATASETS = {
-    "weather": ("forecast_docs", weather.clean_weather),
+    "weather": ("forecast_docs", weather.clean_weather_by_day),
     "news": ("news_responses", news.clean_news),
     "crypto": ("coin_quotes", crypto.clean_crypto),
     "countries": ("country_records", countries.clean_countries),

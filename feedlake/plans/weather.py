@@ -50,12 +50,8 @@ def forecast_positions(docs: DataFrame) -> DataFrame:
     As many positions as the longest of the three arrays; a shorter array gives
     null past its end and a null array gives no positions. Carries the document's
     ``fetch_id``, ``fetched_at`` and the 1-based ``position``.
-
-    The compact documents are dealt to tasks by day, so that the rows they make, up to 168
-    each, can be written by day without another shuffle.
     """
-    docs = balanced_for_write(docs.select(*_DOC_COLS, "hourly"), "ingestion_date")
-    rows = unnest_parallel(docs, _HOURLY, keep=_DOC_COLS, position="position")
+    rows = unnest_parallel(docs.select(*_DOC_COLS, "hourly"), _HOURLY, keep=_DOC_COLS, position="position")
     cw = F.col("current_weather")
     return rows.select(
         "latitude", "longitude", "timezone", "elevation",
@@ -105,6 +101,14 @@ def clean_weather(docs: DataFrame, at: datetime, extra: Sequence[str] = ()) -> D
     return stamp(rounded, at).select(*cols, "ingested_at", *extra)
 
 
+def clean_weather_by_day(docs: DataFrame, at: datetime, extra: Sequence[str] = ()) -> DataFrame:
+    """As ``clean_weather``, with the rows of a day together, ready to be written by day.
+
+    The compact documents are dealt to tasks, not the up to 168 rows that each of them makes.
+    """
+    return clean_weather(balanced_for_write(docs.select(*_DOC_COLS, "hourly"), "ingestion_date"), at, extra)
+
+
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "forecast_docs")
 
@@ -116,7 +120,7 @@ def clean_weather_job(spark: SparkSession, source_dir: str, at: datetime | None
     rows per city and in total; returns the snapshot read back."""
     at = run_clock(spark, at)
     raw = _docs(spark, source_dir)
-    cleaned = clean_weather(raw, at)
+    cleaned = clean_weather_by_day(raw, at)
     target = target or work_dir(spark, "weather")
     return write_snapshot(spark, cleaned, target, CLEAN_WEATHER, "weather", raw, report_by=["city"], dealt=True)
 
