@@ -19,14 +19,16 @@ from feedlake.schemas import CLEAN_NEWS, RAW_TABLES
 from feedlake.session import run_clock, work_dir
 from feedlake.sources.merge import merge_latest
 from feedlake.sources.snapshots import read_days
+from feedlake.sources.tables import table_path
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
                files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of raw table ``name`` found in ``folder``.
 
-    ``files`` is a file-name pattern (default: every ``*.parquet`` file); new files
-    that land in the folder are picked up by later micro-batches.
+    ``folder`` may be a path pattern. ``files`` is a file-name pattern (default: every
+    ``*.parquet`` file); new files that land in the folder are picked up by later
+    micro-batches.
     """
     reader = spark.readStream.schema(RAW_TABLES[name]).option("pathGlobFilter", files or "*.parquet")
     if files_per_batch:
@@ -34,6 +36,15 @@ def raw_stream(spark: SparkSession, folder: str, name: str, files: str | None =
     return reader.parquet(folder)
 
 
+def stored_raw(source_dir: str, name: str) -> str:
+    """A path to stream raw table ``name`` from, be it stored as one file or as a folder of files.
+
+    A stream can't start from the path of a single file, but it can from a pattern that
+    matches nothing else.
+    """
+    return table_path(source_dir, f"{{{name}}}")
+
+
 def _run(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -131,7 +142,7 @@ def arrival_monitor_stream(spark: SparkSession, source: str, table: str, checkpo
 
 def stream_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_arrivals")
-    arrival_monitor_stream(spark, source_dir, f"{root}/counts", f"{root}/_checkpoint", files="landed_objects.parquet")
+    arrival_monitor_stream(spark, stored_raw(source_dir, "landed_objects"), f"{root}/counts", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/counts")
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs: the input lands in three day-ordered batches with a restart from
 the checkpoint after each, and the final tables must equal the batch results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import AT, data_dir
@@ -102,3 +103,12 @@ def test_stream_keyword_windows_equals_batch(spark):
                      F.explode(F.array_distinct(F.filter(F.transform("keywords", lambda x: F.lower(F.regexp_replace(x, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))), lambda x: x.isNotNull() & (F.length(x) > 0)))).alias("keyword")).where(F.col("p").isNotNull())
     want = words.groupBy(F.window("p", "6 hours", "1 hour").start.alias("window_start"), "keyword").agg(F.count(F.lit(1)).alias("articles"))
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_arrival_monitor, "landed_objects"),
+])
+def test_streams_read_a_table_stored_in_many_files(spark, tmp_path, job, table):
+    read_raw(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    want = job(spark, data_dir("sf0.001"))
+    assert not want.isEmpty() and _rows(job(spark, str(tmp_path))) == _rows(want)
