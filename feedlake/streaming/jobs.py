@@ -120,7 +120,7 @@ def coin_bars_stream(spark: SparkSession, source: str, table: str, checkpoint: s
 def stream_coin_hourly_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream coin quotes into hourly bars and read the bar table."""
     root = work_dir(spark, "stream_bars")
-    coin_bars_stream(spark, source_dir, f"{root}/bars", f"{root}/_checkpoint", files="coin_quotes.parquet")
+    coin_bars_stream(spark, stored_raw(source_dir, "coin_quotes"), f"{root}/bars", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/bars").select(
         "coin_id", "window_start", "open", "high", "low", "close", "quotes")
 
@@ -186,6 +186,6 @@ def quote_dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def stream_quote_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_dedup")
-    quote_dedup_stream(spark, source_dir, f"{root}/quotes", f"{root}/_checkpoint", files="coin_quotes.parquet")
+    quote_dedup_stream(spark, stored_raw(source_dir, "coin_quotes"), f"{root}/quotes", f"{root}/_checkpoint")
     return spark.read.schema(RAW_TABLES["coin_quotes"]).parquet(f"{root}/quotes").select(
         "id", "current_price", "last_updated", "ingestion_date", "fetched_at", "landed_at")

@@ -107,6 +107,8 @@ def test_stream_keyword_windows_equals_batch(spark):
 
 @pytest.mark.parametrize("job, table", [
     (jobs.stream_arrival_monitor, "landed_objects"),
+    (jobs.stream_coin_hourly_bars, "coin_quotes"),
+    (jobs.stream_quote_dedup, "coin_quotes"),
 ])
 def test_streams_read_a_table_stored_in_many_files(spark, tmp_path, job, table):
     read_raw(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
