@@ -67,7 +67,7 @@ def clean_news_stream(spark: SparkSession, source: str, snapshot: str, checkpoin
 def stream_clean_news(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream every news response into the cleaned snapshot table and read it back."""
     root = work_dir(spark, "stream_news")
-    clean_news_stream(spark, source_dir, f"{root}/snapshot", f"{root}/_checkpoint", files="news_responses.parquet")
+    clean_news_stream(spark, stored_raw(source_dir, "news_responses"), f"{root}/snapshot", f"{root}/_checkpoint")
     return read_days(spark, f"{root}/snapshot", CLEAN_NEWS)
 
 
@@ -170,7 +170,7 @@ def keyword_windows_stream(spark: SparkSession, source: str, table: str, checkpo
 
 def stream_keyword_windows(spark: SparkSession, source_dir: str, min_articles: int = 5) -> DataFrame:
     root = work_dir(spark, "stream_keywords")
-    keyword_windows_stream(spark, source_dir, f"{root}/windows", f"{root}/_checkpoint", files="news_responses.parquet")
+    keyword_windows_stream(spark, stored_raw(source_dir, "news_responses"), f"{root}/windows", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/windows").where(F.col("articles") >= min_articles).select("window_start", "keyword", "articles")
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs: the input lands in three day-ordered batches with a restart from
 the checkpoint after each, and the final tables must equal the batch results."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,8 @@ def test_stream_keyword_windows_equals_batch(spark):
     (jobs.stream_arrival_monitor, "landed_objects"),
     (jobs.stream_coin_hourly_bars, "coin_quotes"),
     (jobs.stream_quote_dedup, "coin_quotes"),
+    (partial(jobs.stream_keyword_windows, min_articles=1), "news_responses"),
+    (jobs.stream_clean_news, "news_responses"),
 ])
 def test_streams_read_a_table_stored_in_many_files(spark, tmp_path, job, table):
     read_raw(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
