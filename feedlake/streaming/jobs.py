@@ -91,7 +91,7 @@ def weather_upsert_stream(spark: SparkSession, source: str, table: str, checkpoi
 def stream_weather_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream forecast documents into the current forecast table and read it."""
     root = work_dir(spark, "stream_weather")
-    weather_upsert_stream(spark, source_dir, f"{root}/current", f"{root}/_checkpoint", files="forecast_docs.parquet")
+    weather_upsert_stream(spark, stored_raw(source_dir, "forecast_docs"), f"{root}/current", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/current").select("city", "forecast_hour", *weather.LATEST_COLS)
 
 

@@ -113,6 +113,7 @@ def test_stream_keyword_windows_equals_batch(spark):
     (jobs.stream_quote_dedup, "coin_quotes"),
     (partial(jobs.stream_keyword_windows, min_articles=1), "news_responses"),
     (jobs.stream_clean_news, "news_responses"),
+    (jobs.stream_weather_upsert, "forecast_docs"),
 ])
 def test_streams_read_a_table_stored_in_many_files(spark, tmp_path, job, table):
     read_raw(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
