@@ -84,3 +84,10 @@ def test_wall_clock_rules_on_made_up_hours(spark):
     for r in out:
         assert r["k"] == kinds.get((r["timezone"], r["forecast_hour"]))
         assert r["u"].replace(tzinfo=timezone.utc) == instants[(r["timezone"], r["forecast_hour"])]
+
+
+def test_clock_changes_are_looked_up_once_for_each_hour_of_a_zone(spark):
+    plan = weather.dst_wall_clock_check(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    tests = [i for i, line in enumerate(plan) if "convert_timezone" in line]
+    # What is tested has been grouped, and is not every forecast.
+    assert tests and "Aggregate" in plan[tests[-1] + 1]
