@@ -24,14 +24,38 @@ def _jaccard(a: Column, b: Column) -> Column:
 
 
 def distinct_sets(docs: DataFrame, id_col: str, words_col: str, min_words: int) -> tuple[DataFrame, DataFrame]:
-    """(sets, members): one row per distinct word set (``sid``, ``words``) and the
-    ``id`` of every document holding it."""
+    """(sets, members): one row per distinct word set (``sid``, a 128-bit digest, and
+    ``words``) and the ``id`` of every document holding it."""
     keyed = (docs.where(F.size(words_col) >= min_words)
              .select(F.col(id_col).alias("id"), F.array_sort(words_col).alias("words")))
-    keyed = keyed.withColumn("sid", F.sha2(F.concat_ws("\u0001", "words"), 256))
+    digest = F.unhex(F.sha2(F.concat_ws("\u0001", "words"), 256))
+    keyed = keyed.withColumn("sid", F.substring(digest, 1, 16))
     return keyed.select("sid", "words").distinct(), keyed.select("id", "sid")
 
 
+def _word_bits(words: Column) -> Column:
+    """The words of a set as a 64-bit map: each word sets one bit."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))))
+
+
+def _sharing_a_key(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of set ids (``a`` < ``b``) with a common ``key`` that may reach ``threshold``.
+
+    ``keyed`` has ``sid``, ``keys``, the set's size ``n`` and its ``bits``. Two sets of that
+    Jaccard differ in at most ``(1 - threshold) / (1 + threshold)`` of their words, and their
+    bit maps in no more bits than that. Other pairs end inside the join and are never shuffled.
+    """
+    # Kept, so that the keys are made once for both sides of the join.
+    keyed = keyed.cache().select("sid", "n", "bits", F.explode("keys").alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    allowed = (F.col("a.n") + F.col("b.n")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.sid") < F.col("b.sid")) & (differing <= allowed)
+                   & (F.abs(F.col("a.n") - F.col("b.n")) <= allowed))
+            .select(F.col("a.sid").alias("a"), F.col("b.sid").alias("b")).distinct())
+
+
 def minhash_candidates(sets: DataFrame, bands: int = 12, rows: int = 4) -> DataFrame:
     """Pairs of set ids (``a`` < ``b``) that agree on every MinHash of at least one band.
 
@@ -55,24 +79,40 @@ def minhash_candidates(sets: DataFrame, bands: int = 12, rows: int = 4) -> DataF
             .select(F.col("a.sid").alias("a"), F.col("b.sid").alias("b")).distinct())
 
 
-def prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of set ids (``a`` < ``b``) sharing a token of their prefixes.
+def _combinations(words: Column, k: int) -> Column:
+    """A hash of every choice of ``k`` words of an array, in the order of the array."""
+    chosen = F.transform(words, lambda w, i: F.struct((i + 1).alias("last"), F.xxhash64(w).alias("key")))
+    for _ in range(k - 1):
+        chosen = F.flatten(F.transform(chosen, lambda c: F.transform(
+            F.slice(words, c["last"] + 1, F.size(words)),
+            lambda w, i: F.struct((c["last"] + i + 1).alias("last"), F.xxhash64(c["key"], w).alias("key")))))
+    return F.transform(chosen, lambda c: c["key"])
+
 
-    Tokens are ordered rarest first; two sets with Jaccard >= ``threshold`` must
-    share one of the first ``|x| - ceil(threshold * |x|) + 1`` tokens of each, so no
-    qualifying pair is missed. Rare-first prefixes keep the join keys selective.
+def prefix_candidates(sets: DataFrame, threshold: float, shared: int = 3, frequent: int = 10_000) -> DataFrame:
+    """Pairs of set ids (``a`` < ``b``) sharing ``shared`` tokens of their prefixes.
+
+    Tokens are ordered rarest first. Two sets with Jaccard >= ``threshold`` share ``k`` of the
+    first ``|x| - ceil(threshold * |x|) + k`` tokens of each, for any ``k`` up to the number they
+    must have in common, so no qualifying pair is missed. Sets too small for ``shared`` tokens, and those that
+    may match them, are compared by fewer. The order only has to be the same for all sets, so the
+    ``frequent`` most frequent tokens are ranked by number and all others come before them.
+    Meant for short texts: a set has about ``(|x| / 5) ** 3 / 6`` keys at a threshold of 0.8.
     """
     tokens = sets.select("sid", F.explode("words").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
-    ordered = (tokens.join(freq, "w").groupBy("sid")
-               .agg(F.sort_array(F.collect_list(F.struct("f", "w"))).alias("t")))
-    n = F.size("t")
-    plen = n - F.ceil(F.lit(threshold) * n) + 1
-    pref = ordered.select("sid", n.alias("n"), F.explode(F.slice(F.col("t.w"), 1, plen)).alias("w"))
-    a, b = pref.alias("a"), pref.alias("b")
-    return (a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.sid") < F.col("b.sid"))
-                   & (F.col("b.n") >= F.col("a.n") * threshold) & (F.col("a.n") >= F.col("b.n") * threshold))
-            .select(F.col("a.sid").alias("a"), F.col("b.sid").alias("b")).distinct())
+    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f")).orderBy(F.desc("f"), "w").limit(frequent)
+    ordered = (tokens.join(F.broadcast(freq), "w", "left").groupBy("sid")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("f", F.lit(0)).alias("f"), "w"))).alias("t"))
+               .select("sid", F.col("t.w").alias("words"), F.size("t").alias("n")))
+
+    def common(size: Column) -> Column:
+        return F.ceil(size * threshold - 1e-9).cast("int")
+
+    keys = [F.when(F.lit(k).between(F.least(F.lit(shared), common(common(F.col("n")))), F.least(F.lit(shared), common(F.col("n")))),
+                   _combinations(F.slice("words", 1, F.col("n") - common(F.col("n")) + k), k)).otherwise(F.array().cast("array<bigint>"))
+            for k in range(1, shared + 1)]
+    return _sharing_a_key(ordered.select("sid", "n", _word_bits(F.col("words")).alias("bits"),
+                                         F.concat(*keys).alias("keys")), threshold)
 
 
 def verified_set_pairs(sets: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:

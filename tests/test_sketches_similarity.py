@@ -137,3 +137,25 @@ def test_components_join_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000 + i, 999) for i in range(30)]
     roots = component_roots(spark.createDataFrame(edges, "src long, dst long")).collect()
     assert {(r["node"], r["root"]) for r in roots} == {(i, 0) for i in range(201)} | {(i, 999) for i in range(999, 1030)}
+
+
+def test_set_candidates_hold_all_near_copies_and_few_others(spark):
+    import random
+
+    from feedlake.operators.similarity import prefix_candidates
+
+    # Made-up word sets: a few words are in most sets, and every fifth set is a changed copy of the one before.
+    rng, sets = random.Random(3), []
+    for i in range(1500):
+        if i % 5 == 4:
+            words = set(sorted(sets[-1])[1:]) | ({f"new{i}"} if i % 2 else set())
+        else:
+            words = {f"w{int(rng.paretovariate(0.5)) % 400}" for _ in range(rng.randint(3, 18))}
+        sets.append(words or {"none"})
+    ids = {frozenset(s): i for i, s in enumerate(sets)}
+    df = spark.createDataFrame([(i, sorted(s)) for s, i in ids.items()], "sid int, words array<string>")
+    for threshold in (0.8, 0.5):
+        true = {(i, j) for s, i in ids.items() for t, j in ids.items() if i < j and len(s & t) >= threshold * len(s | t)}
+        exact = {tuple(r) for r in prefix_candidates(df, threshold).collect()}
+        assert true and true <= exact
+        assert len(exact) < 4 * len(true)
