@@ -56,11 +56,13 @@ def _sharing_a_key(keyed: DataFrame, threshold: float) -> DataFrame:
             .select(F.col("a.sid").alias("a"), F.col("b.sid").alias("b")).distinct())
 
 
-def minhash_candidates(sets: DataFrame, bands: int = 12, rows: int = 4) -> DataFrame:
-    """Pairs of set ids (``a`` < ``b``) that agree on every MinHash of at least one band.
+def minhash_candidates(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 6) -> DataFrame:
+    """Pairs of set ids (``a`` < ``b``) that agree on every MinHash of at least one band
+    and may reach ``threshold``.
 
     A pair with similarity ``s`` becomes a candidate with probability
-    ``1 - (1 - s**rows) ** bands``: 0.998 at s = 0.8 for 12 bands of 4.
+    ``1 - (1 - s**rows) ** bands``: 0.998 at s = 0.8 for 20 bands of 6. Longer bands keep
+    chance agreements of unlike sets rare, whose number grows with the square of the sets.
     """
     n = bands * rows
     seeds = F.array(*[F.lit(i) for i in range(n)])
@@ -68,15 +70,10 @@ def minhash_candidates(sets: DataFrame, bands: int = 12, rows: int = 4) -> DataF
     # One pass over the words keeps the element-wise minimum of n seeded hashes.
     sig = F.aggregate("words", start, lambda acc, w: F.zip_with(
         acc, F.transform(seeds, lambda s: F.xxhash64(w, s)), lambda a, b: F.least(a, b)))
-    keyed = sets.select("sid", sig.alias("sig")).select(
-        "sid", F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
-                                            F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("h"))
-                                   for b in range(bands)])).alias("k"))
-    keyed = keyed.select("sid", "k.band", "k.h")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.h") == F.col("b.h"))
-                   & (F.col("a.sid") < F.col("b.sid")))
-            .select(F.col("a.sid").alias("a"), F.col("b.sid").alias("b")).distinct())
+    # The signature is bound once; named as a column, it would be computed for every band.
+    keys = F.transform(F.array(sig), lambda s: F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(s, b * rows + 1, rows))))[0]
+    return _sharing_a_key(sets.select("sid", F.size("words").alias("n"), _word_bits(F.col("words")).alias("bits"), keys.alias("keys")), threshold)
 
 
 def _combinations(words: Column, k: int) -> Column:
@@ -135,7 +132,7 @@ def document_pairs(members: DataFrame, set_pairs: DataFrame) -> DataFrame:
     return both.select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "jaccard")
 
 
-def expected_recall(similarity: float, bands: int = 12, rows: int = 4) -> float:
+def expected_recall(similarity: float, bands: int = 20, rows: int = 6) -> float:
     """Chance that a pair of the given similarity becomes a MinHash candidate."""
     return 1 - (1 - similarity ** rows) ** bands
 

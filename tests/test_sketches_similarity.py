@@ -142,7 +142,7 @@ def test_components_join_a_long_chain_and_a_star(spark):
 def test_set_candidates_hold_all_near_copies_and_few_others(spark):
     import random
 
-    from feedlake.operators.similarity import prefix_candidates
+    from feedlake.operators.similarity import minhash_candidates, prefix_candidates
 
     # Made-up word sets: a few words are in most sets, and every fifth set is a changed copy of the one before.
     rng, sets = random.Random(3), []
@@ -159,3 +159,6 @@ def test_set_candidates_hold_all_near_copies_and_few_others(spark):
         exact = {tuple(r) for r in prefix_candidates(df, threshold).collect()}
         assert true and true <= exact
         assert len(exact) < 4 * len(true)
+    true = {(i, j) for s, i in ids.items() for t, j in ids.items() if i < j and len(s & t) >= 0.8 * len(s | t)}
+    found = {tuple(r) for r in minhash_candidates(df, 0.8).collect()}
+    assert len(true & found) >= 0.95 * len(true) and len(found) < 4 * len(true)
