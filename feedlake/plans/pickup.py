@@ -32,7 +32,7 @@ def news_source_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The clustered articles are stored first, since the report reads them several times.
     """
-    told = (current_articles(spark, source_dir).select("article_id", "source", "published_at")
+    told = (current_articles(spark, source_dir, ["source", "published_at"])
             .join(news_duplicate_clusters(spark, source_dir).select("article_id", "cluster_id"), "article_id"))
     target = work_dir(spark, "stories")
     told.write.parquet(target)
