@@ -1,9 +1,11 @@
 """Weather jobs compared with their reference SQL on the sf0.01 and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import AT, AT_SQL, assert_same_rows, data_dir
 from feedlake.plans import weather, weather_sql
+from feedlake.sources.tables import read_raw
 
 SETS = ["sf0.01", "odd"]
 
@@ -91,3 +93,10 @@ def test_clock_changes_are_looked_up_once_for_each_hour_of_a_zone(spark):
     tests = [i for i, line in enumerate(plan) if "convert_timezone" in line]
     # What is tested has been grouped, and is not every forecast.
     assert tests and "Aggregate" in plan[tests[-1] + 1]
+
+
+def test_days_are_written_by_tasks_of_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(weather, "DOCS_PER_TASK", 5)
+    docs = read_raw(spark, data_dir("sf0.01"), "forecast_docs")
+    dealt = weather.clean_weather_by_day(docs, AT, ["fetch_id"]).groupBy(F.spark_partition_id()).agg(F.countDistinct("fetch_id").alias("n"))
+    assert docs.count() > 200 and dealt.agg(F.max("n")).first()[0] <= 25
