@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.operators.sizing import balanced_for_write
+from feedlake.operators.sizing import balanced_for_write, dealt_for_write
 from feedlake.sources.snapshots import write_days
 
 S, L, D, I, B, TS = (T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(),
@@ -201,7 +201,7 @@ class TableSink(Sink):
             self._path(table))
 
     def replace_days(self, df, table, days):
-        write_days(df, self._path(table), days, name=f"serving_{table}")
+        write_days(dealt_for_write(df, "ingestion_date"), self._path(table), days, name=f"serving_{table}", dealt=True)
 
     def read(self, spark, table):
         schema = serving_schema(table)

@@ -3,10 +3,12 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from table_checks import AT, data_dir
+from feedlake.operators import sizing
 from feedlake.operators.compare import compare_rows
 from feedlake.plans import incremental, raw_zone, serving
 from feedlake.schemas import CLEAN_TABLES
@@ -46,6 +48,17 @@ def test_refreshes_after_each_landing_equal_a_single_one(spark, tmp_path):
         assert rows(TableSink(f"{root}/serving").read(spark, name)) == rows(want)
 
 
+def test_serving_rows_of_one_day_are_sorted_and_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    # Equal temperatures, so that all rows together take little space.
+    served = spark.range(20_000).select(F.lit("2026-03-01").alias("ingestion_date"), F.lit("x").alias("city"), F.lit(1.0).alias("temp_c"),
+                                        F.expr("timestamp_ntz'2026-03-01 00:00:00' + make_dt_interval(0, id)").alias("forecast_hour"))
+    sink = TableSink(str(tmp_path))
+    sink.replace_days(conform(served, "weather"), "weather", ["2026-03-01"])
+    assert sink.read(spark, "weather").distinct().count() == 20_000
+    assert max(pq.read_metadata(f).num_rows for f in files(tmp_path)) < 2500
+
+
 def test_report_counts_each_landing_date(spark, tmp_path):
     src = data_dir("sf0.01")
     got = {tuple(r)[:3]: tuple(r)[3:] for r in incremental.incremental_refresh(spark, src, str(tmp_path), at=AT).where("dataset = 'crypto'").collect()}
