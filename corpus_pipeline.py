@@ -20,9 +20,9 @@ LEAST_LANGUAGE_SCORE = 0.4
 ROW = "_row"
 
 
-def packed(docs: DataFrame, *columns: str) -> DataFrame:
-    """Just the ``columns`` that an operator needs, and the whole row in one more."""
-    return docs.select(*columns, F.struct(*docs.columns).alias(ROW))
+def packed(docs: DataFrame, *columns: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """Just the ``columns`` that an operator needs, and the row in one more, ``without`` what it makes anew."""
+    return docs.select(*columns, F.struct(*[c for c in docs.columns if c not in without]).alias(ROW))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -35,19 +35,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     """Keep the document with the smallest id of each class of near copies.
 
     Rows are numbered in the order of their ids, so repeated and missing ids tell rows apart too.
+    The numbered rows are stored, with each text just once.
     """
     order = ["doc_id", F.xxhash64("text")]
-    rows = stored(packed(docs.repartitionByRange(*order).sortWithinPartitions(*order), "text")
+    rows = stored(packed(docs.repartitionByRange(*order).sortWithinPartitions(*order))
                   .withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
-    copies = near_copies.near_copy_classes(rows, "number").where("class_id < doc_id").select(F.col("doc_id").alias("number"))
+    copies = near_copies.near_copy_classes(rows.select("number", F.col(ROW)["text"].alias("text")), "number").where("class_id < doc_id").select(F.col("doc_id").alias("number"))
     return rows.join(copies, "number", "left_anti").select(f"{ROW}.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a null text becomes empty."""
-    cut = repeats.remove_repeats(packed(docs, "doc_id", "text"), whole_characters=True, carry=(ROW,))
     text = F.col("kept").cast("string")
     changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    cut = repeats.remove_repeats(packed(docs, "doc_id", "text", without=tuple(changed)), whole_characters=True, carry=(ROW,))
     return cut.select(*[changed.get(c, F.col(ROW)[c]).alias(c) for c in docs.columns])
 
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import string
 
 import corpus_pipeline
+from feedlake.session import WORK_DIR_CONF
 
 DRAW = random.Random(11)
 WORDS = {"xx": ["".join(DRAW.choices("abcdefgh", k=DRAW.randint(2, 8))) for _ in range(400)],
@@ -35,3 +37,15 @@ def test_every_stage_takes_effect_whatever_else_the_documents_hold(spark, tmp_pa
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for r in got.values():
         assert memoryview(bytes(r["token_ids"])).cast("I").tolist() == library.encode(r["text"], add_special_tokens=False).ids
+
+
+def test_numbered_documents_hold_each_text_once(spark, tmp_path):
+    # Random letters, made up for the test, which compression does not shrink.
+    texts = ["".join(DRAW.choices(string.ascii_letters + " ", k=20_000)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set(WORK_DIR_CONF, str(tmp_path))
+    try:
+        assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == len(texts)
+    finally:
+        spark.conf.unset(WORK_DIR_CONF)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*.parquet")) < 1.5 * sum(map(len, texts))
