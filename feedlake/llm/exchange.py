@@ -40,17 +40,30 @@ def text_blocks(docs: DataFrame, doc_id: str, text: str, *more: str, block_bytes
 def planes(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, so that the shuffle's compression drops zeros.
 
-    Records of several numbers are compressed here: they are many times larger, and the
-    shuffle holds whole rows in memory.
+    Records of several 64-bit numbers are compressed here: they are many times larger, and the
+    shuffle holds whole rows in memory. Most hold small numbers only, which take two bytes each.
     """
-    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-    return squeezed(data) if values.dtype.names else data
+    if not values.dtype.names:
+        return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    numbers = np.ascontiguousarray(values).view(np.uint64).reshape(len(values), values.dtype.itemsize // 8)
+    large = (numbers >> np.uint64(16)).any(1)
+    return squeezed(len(values).to_bytes(8, "little") + np.packbits(large).tobytes() + numbers[large].tobytes()
+                    + numbers[~large].astype(np.uint16).T.tobytes())
 
 
 def from_planes(data: bytes, dtype) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    data = unsqueezed(data) if np.dtype(dtype).names else data
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+    if not np.dtype(dtype).names:
+        return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+    data = unsqueezed(data)
+    n = int.from_bytes(data[:8], "little")
+    at = 8 + (n + 7) // 8
+    large = np.unpackbits(np.frombuffer(data[8:at], np.uint8), count=n).astype(bool)
+    split = at + int(large.sum()) * width
+    numbers = np.empty((n, width // 8), np.uint64)
+    numbers[large] = np.frombuffer(data[at:split], np.uint64).reshape(-1, width // 8)
+    numbers[~large] = np.frombuffer(data[split:], np.uint16).reshape(width // 8, -1).T
+    return numbers.view(dtype).ravel()
 
 
 def squeezed(data: bytes) -> bytes:

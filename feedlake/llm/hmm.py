@@ -9,7 +9,7 @@ whole text its likelihood.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.exchange import SENT, answered, from_planes, planes, read_answers, run_lengths, send, squeezed, text_blocks, unsqueezed
 from feedlake.llm.langid import fold
 from feedlake.llm.tables import stored_for_now, table
-from feedlake.llm.text import NON_SPACE, mixed, utf8, words
+from feedlake.llm.text import NON_SPACE, column_words, mixed, slices
 
 STATES = 8
 #: Keys before those of words: the end of a text, then sums that belong to no word, namely
@@ -35,6 +35,10 @@ STEPS = 1024
 STAY = 0.9
 #: Training ends when a round adds less than this to the mean log10 probability of a token.
 SETTLED = 0.001
+#: Text bytes of a block. Larger blocks repeat fewer words, so fewer counts travel in each round.
+BLOCK_BYTES = 16 << 20
+#: Tokens whose state probabilities a task holds at a time.
+TOGETHER = 1 << 20
 PACKED = "block int, doc_id array<bigint>, trained array<boolean>, sizes array<bigint>, keys binary, tokens binary"
 
 
@@ -58,7 +62,7 @@ class Chain:
 
 def symbols(column) -> tuple[np.ndarray, np.ndarray]:
     """Key of every word and of the end of every text, and the number of tokens of each text."""
-    hashes, first = words(*utf8(column), NON_SPACE)
+    hashes, first = column_words(column, NON_SPACE)
     return np.insert(np.maximum(hashes, np.uint64(FIRST_WORD)), first[1:], np.uint64(END)), np.diff(first) + 1
 
 
@@ -94,13 +98,18 @@ def estimated(counts: np.ndarray, vocabulary: Vocabulary) -> Chain:
     return Chain(start / start.sum(), moves / moves.sum(1, keepdims=True), emits)
 
 
-def side_by_side(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of the texts from long to short, tokens by their place in the text, and where each place begins."""
-    order = np.argsort(-sizes, kind="stable")
-    alive = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
-    edges = np.concatenate([[0], np.cumsum(alive)])
-    text = np.arange(edges[-1]) - np.repeat(edges[:-1], alive)
-    return order, (np.cumsum(sizes) - sizes)[order][text] + np.repeat(np.arange(len(alive)), alive), edges
+def side_by_side(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts from long to short, in portions of at most ``TOGETHER`` tokens or one longer text.
+
+    Yields their tokens by place in the text, and where each place begins.
+    """
+    order, first = np.argsort(-sizes, kind="stable"), np.cumsum(sizes) - sizes
+    for a, b in slices(np.concatenate([[0], np.cumsum(sizes[order])]), TOGETHER):
+        texts = order[a:b]
+        alive = np.searchsorted(-sizes[texts], -np.arange(sizes[texts[0]]), "left")
+        edges = np.concatenate([[0], np.cumsum(alive)])
+        text = np.arange(edges[-1]) - np.repeat(edges[:-1], alive)
+        yield first[texts][text] + np.repeat(np.arange(len(alive)), alive), edges
 
 
 def forward(chain: Chain, emits: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,35 +126,34 @@ def forward(chain: Chain, emits: np.ndarray, edges: np.ndarray) -> tuple[np.ndar
 
 def expected_counts(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Expected counts for each row of the emissions, from whole texts."""
-    _, at, edges = side_by_side(sizes)
-    tokens = tokens[at]
-    emits = chain.emits.astype(np.float32)[tokens]
-    ahead, scale = forward(chain, emits, edges)
-    emits /= scale[:, None]
-    behind, back = np.ones_like(emits), np.ascontiguousarray(chain.moves.T, np.float32)
-    bounds = edges.tolist()
-    for t in range(len(bounds) - 2, 0, -1):
-        a, b, before = bounds[t], bounds[t + 1], bounds[t - 1]
-        emits[a:b] *= behind[a:b]
-        np.matmul(emits[a:b], back, out=behind[before:before + b - a])
-    out = np.zeros((len(chain.emits), STATES))
-    if len(tokens):
-        later = np.arange(edges[1], edges[-1])
-        out[MOVES:MOVES + STATES] = ahead[later - np.repeat(np.diff(edges)[:-1], np.diff(edges)[1:])].T @ emits[edges[1]:] * chain.moves
+    out, rows = np.zeros((STATES, len(chain.emits))), chain.emits.astype(np.float32)
+    back = np.ascontiguousarray(chain.moves.T, np.float32)
+    for at, edges in side_by_side(sizes):
+        here = tokens[at]
+        emits = rows.take(here, 0)
+        ahead, scale = forward(chain, emits, edges)
+        emits /= scale[:, None]
+        behind, bounds = np.ones_like(emits), edges.tolist()
+        for t in range(len(bounds) - 2, 0, -1):
+            a, b, before = bounds[t], bounds[t + 1], bounds[t - 1]
+            now = np.multiply(emits[a:b], behind[a:b], out=emits[a:b])
+            np.dot(now, back, out=behind[before:before + b - a])
+        alive = np.diff(edges)
+        before = np.arange(edges[1], edges[-1]) - np.repeat(alive[:-1], alive[1:])
+        out[:, MOVES:MOVES + STATES] += (ahead.take(before, 0).T @ emits[edges[1]:] * chain.moves).T
         behind *= ahead
         for k in range(STATES):
-            out[:, k] += np.bincount(tokens, behind[:, k], len(out))
-        out[START] = behind[:edges[1]].sum(0)
-        out[FIT, 0] = -np.log10(scale, dtype=float).sum()
-    return out
+            out[k] += np.bincount(here, behind[:, k], len(rows))
+        out[:, START] += behind[:edges[1]].sum(0)
+        out[0, FIT] -= np.log10(scale, dtype=float).sum()
+    return out.T
 
 
 def log_likelihood(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each whole text."""
-    order, at, edges = side_by_side(sizes)
-    _, scale = forward(chain, chain.emits[tokens[at]], edges)
-    logs = np.empty(len(at))
-    logs[at] = np.log10(scale)
+    logs = np.empty(len(tokens))
+    for at, edges in side_by_side(sizes):
+        logs[at] = np.log10(forward(chain, chain.emits.take(tokens[at], 0), edges)[1])
     return np.add.reduceat(logs, np.cumsum(sizes) - sizes)
 
 
@@ -161,7 +169,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(F.col(trained), F.lit(False)).alias("trained"))
-    blocks, parts = text_blocks(docs, "doc_id", "text", "trained")
+    blocks, parts = text_blocks(docs, "doc_id", "text", "trained", block_bytes=BLOCK_BYTES)
 
     def pack(rows: pa.Table) -> pa.Table:
         keys, sizes = symbols(rows["text"])
