@@ -1,7 +1,8 @@
 """Hidden Markov language model: exact text likelihoods from latent states.
 
 Every state has its own probability for every word of the training texts. Baum-Welch
-runs over all whole training texts until their likelihood settles. A block of texts gets
+runs over all whole training texts until their likelihood settles; in its first round each
+block already learns from the texts it has read. A block of texts gets
 the expected counts of just the words it has and sends back its share of the next ones,
 so no task and no driver ever holds the vocabulary. A scaled forward recursion gives each
 whole text its likelihood.
@@ -38,7 +39,9 @@ SETTLED = 0.001
 #: Text bytes of a block. Larger blocks repeat fewer words, so fewer counts travel in each round.
 BLOCK_BYTES = 16 << 20
 #: Tokens whose state probabilities a task holds at a time.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
+#: Tokens after which a block improves its own copy of the chain in the first round.
+PORTION = 1 << 18
 PACKED = "block int, doc_id array<bigint>, trained array<boolean>, sizes array<bigint>, keys binary, tokens binary"
 
 
@@ -66,6 +69,11 @@ def symbols(column) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(np.maximum(hashes, np.uint64(FIRST_WORD)), first[1:], np.uint64(END)), np.diff(first) + 1
 
 
+def sums_only(n: int) -> np.ndarray:
+    """Which of the first ``n`` keys hold sums over all tokens and not the counts of a word or the end."""
+    return (np.arange(n) > END) & (np.arange(n) < FIRST_WORD)
+
+
 def counted(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """Counts to send, with the tokens of each state summed from the rounded ones of its words."""
     out = np.zeros(len(seen), COUNTS)
@@ -149,6 +157,31 @@ def expected_counts(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.n
     return out.T
 
 
+def first_expected_counts(counts: np.ndarray, vocabulary: Vocabulary, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Expected counts as above, from a chain that learns from each portion of texts before it reads the next.
+
+    The words' first leanings say little, so rounds that leave them as they are for a whole pass bring
+    little too. Here they count as much as one portion, beside all portions read so far.
+    """
+    known = np.where(sums_only(len(counts)), vocabulary.tokens, counts["seen"]).astype(float)
+    weight = min(1, PORTION / vocabulary.tokens)
+    out, read, place = np.zeros((len(counts), STATES)), np.zeros(len(counts)), np.zeros(len(counts), np.int32)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    for a, b in slices(first, PORTION):
+        here = tokens[first[a]:first[b]]
+        times = np.where(sums_only(len(counts)), len(here), np.bincount(here, minlength=len(counts)))
+        rows = np.flatnonzero(times)
+        place[rows] = np.arange(len(rows))
+        now = counts[rows]
+        share = known[rows] / (weight * known[rows] + read[rows])
+        now["states"] = np.rint((weight * now["states"] + STEPS * out[rows]) * share[:, None])
+        expected = expected_counts(estimated(now, vocabulary), place[here], sizes[a:b])
+        expected[USE] = expected[END] + expected[FIRST_WORD:].sum(0)
+        out[rows] += expected
+        read += times
+    return out
+
+
 def log_likelihood(chain: Chain, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each whole text."""
     logs = np.empty(len(tokens))
@@ -220,16 +253,24 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tra
         keys, tokens, sizes, trained = unpack(rows)
         tokens = tokens[np.repeat(trained, sizes)]
         counts = read_answers(answers, COUNTS)
-        if not counts["states"][END].any():
+        if counts["states"][END].any():
+            expected = expected_counts(estimated(counts, vocabulary), tokens, sizes[trained])
+        else:
             leaning = np.rint(first_counts(keys, counts["seen"]) * STEPS)
             counts["states"][END], counts["states"][FIRST_WORD:] = leaning[END], leaning[FIRST_WORD:]
-        expected = expected_counts(estimated(counts, vocabulary), tokens, sizes[trained])
+            expected = first_expected_counts(counts, vocabulary, tokens, sizes[trained])
         return pa.Table.from_batches([send(rows["block"][0].as_py(), keys, counted(np.bincount(tokens, minlength=len(keys)), expected), parts)])
 
+    def next_round() -> float:
+        nonlocal counts, delete
+        counts, delete, (*_, misfit) = summed(packed.cogroup(counts.groupBy("block")).applyInArrow(learn, SENT), delete)
+        return misfit / STEPS / n
+
+    if n:
+        next_round()  # its chains differ from block to block, so its fit is no measure for the next
     before, gain = np.inf, np.inf
     while n and gain >= SETTLED:
-        counts, delete, (*_, misfit) = summed(packed.cogroup(counts.groupBy("block")).applyInArrow(learn, SENT), delete)
-        now = misfit / STEPS / n
+        now = next_round()
         before, gain = now, before - now
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -167,6 +167,27 @@ def test_expected_counts_are_those_of_all_paths_through_a_whole_text():
     assert np.allclose(hmm.expected_counts(chain, tokens, sizes), want, atol=1e-4)
 
 
+def test_the_first_round_learns_while_it_reads():
+    """Texts of eight topics: one pass must already tell them apart, where fixed leanings of the words hardly do."""
+    draw = random.Random(5)
+    topics = [[f"{t}{i}" for i in range(3000)] for t in "abcdefgh"]
+    keys, sizes = hmm.symbols(pa.array([" ".join(draw.choices(topics[i % 8], k=500)) for i in range(1600)]))
+    keys, tokens = np.unique(np.concatenate([np.arange(hmm.FIRST_WORD, dtype=np.uint64), keys]), return_inverse=True)
+    tokens = tokens[hmm.FIRST_WORD:]
+    seen = np.bincount(tokens, minlength=len(keys))
+    known = hmm.Vocabulary(len(tokens), (seen > 0).sum(), 1e-6)
+    counts = hmm.counted(seen, hmm.first_counts(keys, seen))
+    misfit = lambda expected: hmm.expected_counts(hmm.estimated(hmm.counted(seen, expected), known), tokens, sizes)[hmm.FIT, 0] / len(tokens)
+    learned = hmm.first_expected_counts(counts, known, tokens, sizes)
+    words = np.r_[hmm.END, hmm.FIRST_WORD:len(keys)]
+    assert np.allclose(learned[words].sum(1), seen[words], rtol=1e-3)
+    assert misfit(learned) < misfit(hmm.expected_counts(hmm.estimated(counts, known), tokens, sizes)) - 0.2
+    few = int(sizes[:100].sum())
+    known.tokens = few
+    assert np.allclose(hmm.first_expected_counts(counts, known, tokens[:few], sizes[:100])[words],
+                       hmm.expected_counts(hmm.estimated(counts, known), tokens[:few], sizes[:100])[words], atol=1e-2)
+
+
 def test_fingerprints_keep_the_rightmost_minimum_of_each_window(docs):
     got = docs.select("text", winnow.fingerprint(F.col("text")).alias("f"), winnow.printed(winnow.fingerprint(F.col("text"))).alias("p")).collect()
     same = {}
